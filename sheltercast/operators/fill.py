@@ -32,14 +32,22 @@ def join_daily_covariates(
 
 
 def impute_from_preceding(
-    df: DataFrame, key: str, order_col: str, columns: Sequence[str], rows: int = 2
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    columns: Sequence[str],
+    rows: int = 2,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Replace nulls by the mean of the previous ``rows`` rows of the same key.
 
     The frame counts rows, not days, so the preceding rows may lie far back.  The
     mean reads original values only: a filled value never feeds a later fill,
     and observed values never change.  If all preceding values are null the
-    value stays null.  All columns share one window, hence one sort.
+    value stays null.  All columns share one window, hence one sort.  Rows of one
+    date are ordered by ``tiebreak`` (ascending, nulls last), so a date with
+    several readings fills the same way on every run.
     """
-    w = Window.partitionBy(key).orderBy(order_col).rowsBetween(-rows, -1)
+    order = [F.col(order_col).asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    w = Window.partitionBy(key).orderBy(*order).rowsBetween(-rows, -1)
     return df.withColumns({c: F.coalesce(F.col(c), F.avg(F.col(c)).over(w)) for c in columns})

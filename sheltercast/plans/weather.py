@@ -52,7 +52,14 @@ def fill_key_date_weather(
     with_weather = join_daily_covariates(
         spine, weather, "occupancy_date", "date", TEMPERATURE_COLUMNS, broadcast=broadcast
     )
-    filled = impute_from_preceding(with_weather, "pkey", "occupancy_date", TEMPERATURE_COLUMNS, rows)
+    filled = impute_from_preceding(
+        with_weather,
+        "pkey",
+        "occupancy_date",
+        TEMPERATURE_COLUMNS,
+        rows,
+        tiebreak=TEMPERATURE_COLUMNS,
+    )
     return filled.select("pkey", "occupancy_date", *TEMPERATURE_COLUMNS)
 
 
