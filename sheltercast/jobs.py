@@ -204,3 +204,32 @@ def weather_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def build_all_layers(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Run the whole build, storing every layer; returns each stored table's row count."""
     return _build(spark, folder, as_of).build_all()
+
+
+# -- streams ------------------------------------------------------------------
+def clean_occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged occupancy table maintained from extract files as they arrive."""
+    from sheltercast.streaming.occupancy import run_clean_occupancy
+
+    return run_clean_occupancy(spark, folder)
+
+
+def program_coverage_stream(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Running distinct nights per program and year, and its share of the year."""
+    from sheltercast.streaming.occupancy import run_program_coverage
+
+    return run_program_coverage(spark, folder, as_of)
+
+
+def station_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """City station temperatures maintained from weather files as they arrive."""
+    from sheltercast.streaming.weather import run_station_weather
+
+    return run_station_weather(spark, folder)
+
+
+def latest_predictions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's newest-run predictions, kept current as the log grows."""
+    from sheltercast.streaming.predictions import run_latest_predictions
+
+    return run_latest_predictions(spark, folder)

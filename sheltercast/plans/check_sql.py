@@ -407,3 +407,18 @@ UNION ALL SELECT 'flag_cohort', count(*) FROM flagged
 UNION ALL SELECT 'integrate_weather', count(*) FROM integrated
 UNION ALL SELECT 'forecast_features', count(*) FROM features
 UNION ALL SELECT 'rank_predictions', count(*) FROM ranked"""
+
+PROGRAM_COVERAGE_SQL = _with(CLOCK_CTE) + """SELECT program_id, year_date, days_open,
+  CASE WHEN year_date = 2022 THEN days_open / 365.0
+       WHEN year_date = 2023 THEN days_open / (SELECT dayofyear(CAST(t AS DATE)) FROM clock)
+  END AS days_open_pct,
+  CAST(CASE WHEN (CASE WHEN year_date = 2022 THEN days_open / 365.0
+       WHEN year_date = 2023 THEN days_open / (SELECT dayofyear(CAST(t AS DATE)) FROM clock)
+  END) >= 0.75 THEN 1 ELSE 0 END AS BIGINT) AS model_cohort
+FROM (
+  SELECT program_id, CAST(year(occupancy_date) AS BIGINT) AS year_date,
+    CAST(count(DISTINCT occupancy_date) AS DOUBLE) AS days_open
+  FROM (SELECT program_id, occupancy_date FROM occupancy_2022
+        UNION ALL SELECT program_id, occupancy_date FROM occupancy_2023)
+  WHERE program_id IS NOT NULL GROUP BY 1, 2
+)"""
