@@ -23,10 +23,13 @@ def latest_night(history: DataFrame) -> Column:
 
 
 def anchor_date(history: DataFrame, forecast_day: dt.date) -> Column:
-    """The night before the horizon: yesterday if the data ends earlier, else the latest night."""
-    latest = latest_night(history)
+    """The night before the horizon: yesterday if the data ends earlier, else the latest night.
+
+    Computed in one scalar subquery over the history's date column.
+    """
+    latest = F.max("occupancy_date")
     today = F.lit(forecast_day)
-    return F.when(today > latest, F.date_sub(today, 1)).otherwise(latest)
+    return history.agg(F.when(today > latest, F.date_sub(today, 1)).otherwise(latest)).scalar()
 
 
 def forecast_horizon(history: DataFrame, forecast_day: dt.date, horizon: int = 5) -> DataFrame:
@@ -76,11 +79,13 @@ def forecast_features(
     attrs = attributes if attributes is not None else cohort_attributes(history)
     avgs = averages if averages is not None else trailing_averages(history, lookback_days)
     anchor = anchor_date(history, forecast_day)
-    nights = F.sequence(F.date_add(anchor, 1), F.date_add(anchor, horizon))
     joined = attrs.join(
         avgs.select("pkey", *[out for _, out in TRAILING_SOURCES]), ["pkey"], "left"
     )
-    return joined.withColumn("occupancy_date", F.explode(nights)).select(*FORECAST_FEATURE_COLUMNS)
+    ahead = joined.withColumn("__day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return ahead.withColumn("occupancy_date", F.date_add(anchor, F.col("__day"))).select(
+        *FORECAST_FEATURE_COLUMNS
+    )
 
 
 def attribute_variants(attributes: DataFrame) -> DataFrame:
