@@ -233,3 +233,50 @@ def latest_predictions_stream(spark: SparkSession, folder: str) -> DataFrame:
     from sheltercast.streaming.predictions import run_latest_predictions
 
     return run_latest_predictions(spark, folder)
+
+
+# -- forecaster ---------------------------------------------------------------
+def train_occupancy_forecaster(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Fit the occupancy forecaster on the weather-integrated history.
+
+    Returns its held-out report: test and training pairs, mean absolute error
+    beside the trailing-mean baseline, and the residual quantiles of the 80% band.
+    The fitted model is saved under the warehouse root.
+    """
+    from sheltercast.plans.forecaster import train_forecaster
+
+    b = _build(spark, folder, as_of)
+    model, report = train_forecaster(b.integrated())
+    model.write().overwrite().save(b.warehouse.location("models", "occupancy_forecaster"))
+    return report
+
+
+def score_forecast_features(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Forecast every forecast-feature row and append the rows to a log in the log's layout.
+
+    The log is the ``prediction.scored_predictions`` table; ranking it with
+    ``rank_predictions`` makes these runs compete with the external ones.
+    """
+    from sheltercast.plans.forecaster import score_features, train_forecaster
+
+    b = _build(spark, folder, as_of)
+    history = b.integrated()
+    model, report = train_forecaster(history)
+    band = report.first()
+    rows = score_features(
+        model, b.forecast_features(), history, b.forecast_day, b.instant,
+        band["residual_q10"] or 0.0, band["residual_q90"] or 0.0,
+    )
+    location = f"{b.warehouse.root}/prediction/scored_predictions"
+    rows.write.mode("append").parquet(location)
+    return spark.read.parquet(location)
+
+
+def occupancy_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract rows that break a quality rule, with their file and rule."""
+    return _build(spark, folder).quarantine()
+
+
+def run_time_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast log rows whose run time does not parse."""
+    return _build(spark, folder).time_rejects()
