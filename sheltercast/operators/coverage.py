@@ -42,23 +42,30 @@ def attach_coverage(
     By default the join is on the key alone, so a row repeats once per year in
     which its key reported and takes that year's figures.  ``match_year`` adds the
     row's own calendar year to the join, giving at most one match.  Rows with a
-    null key never match; they bypass the join with null figures, which also
-    keeps the null key from piling up in one join task.
+    null key never match.  When the figures are broadcast that costs nothing;
+    when they are shuffled, null-key rows bypass the join with null figures so
+    that they do not pile up in one join task.
     """
     figures = coverage.select(key, year_col, *figure_cols)
-    if broadcast:
-        figures = F.broadcast(figures)
-    keyed = rows.where(F.col(key).isNotNull())
     if match_year:
-        keyed = keyed.withColumn("__year", F.year(date_col).cast("long"))
         figures = figures.withColumnRenamed(year_col, "__year")
-        joined = keyed.join(figures, [key, "__year"], "left").withColumn(
-            year_col, F.when(F.col(figure_cols[0]).isNotNull(), F.col("__year"))
-        ).drop("__year")
-    else:
-        joined = keyed.join(figures, [key], "left")
+    if broadcast:
+        return _join(rows, F.broadcast(figures), key, figure_cols, match_year, date_col, year_col)
+    keyed = _join(
+        rows.where(F.col(key).isNotNull()), figures, key, figure_cols, match_year, date_col, year_col
+    )
     types = {f.name: f.dataType for f in coverage.schema.fields}
     unkeyed = rows.where(F.col(key).isNull()).withColumns(
         {c: F.lit(None).cast(types.get(c, T.DoubleType())) for c in (year_col, *figure_cols)}
     )
-    return joined.unionByName(unkeyed)
+    return keyed.unionByName(unkeyed)
+
+
+def _join(rows, figures, key, figure_cols, match_year, date_col, year_col):
+    if not match_year:
+        return rows.join(figures, [key], "left")
+    dated = rows.withColumn("__year", F.year(date_col).cast("long"))
+    joined = dated.join(figures, [key, "__year"], "left")
+    return joined.withColumn(
+        year_col, F.when(F.col(figure_cols[0]).isNotNull(), F.col("__year"))
+    ).drop("__year")
