@@ -52,16 +52,36 @@ CASES = {
 
 
 def _value(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        v = float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
 def _rows(rows):
+    """Rows in a fixed order: by their exact columns first, floats rounded coarsely last."""
     out = [tuple(_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    def key(r):
+        exact = tuple((x is None, str(x)) for x in r if not isinstance(x, float))
+        approx = tuple((x is None, round(x, 3) if x is not None else 0) for x in r if isinstance(x, float) or x is None)
+        return exact + approx
+
+    return sorted(out, key=key)
+
+
+def _same(a, b):
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def duck(folder):
@@ -77,7 +97,7 @@ def _check(spark, folder, name):
     cur = duck(folder).execute(sql)
     expected_cols = [d[0] for d in cur.description]
     assert result.columns == expected_cols
-    assert _rows(result.collect()) == _rows(cur.fetchall())
+    assert _same(_rows(result.collect()), _rows(cur.fetchall()))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
