@@ -1,5 +1,7 @@
 """Physical plans: pushdown, broadcast of checked small sides, no Python in batch stages."""
 
+import re
+
 from sheltercast.plans import forecast as fc
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans import predictions as pred
@@ -55,6 +57,10 @@ def test_batch_stages_run_without_python(spark, data_dir):
         text = plan(df)
         assert "Exchange" in text
         assert "Python" not in text and "ArrowEval" not in text
+        # Every window is partitioned: none gathers all rows into one task.
+        for line in text.splitlines():
+            if "Window [" in line:
+                assert not re.search(r"\], \[\]", line), line
 
 
 def test_rebuild_gives_same_tables(spark, data_dir):
