@@ -1,7 +1,7 @@
 """Command line: ``python -m sheltercast <job> <folder> [--as-of TEXT] [--show N]``.
 
 Runs one job of ``sheltercast.jobs`` over the extracts in ``folder`` with the
-active (or a new) Spark session and prints the first rows of its result.
+active (or a new, web-UI-less) Spark session and prints the first rows of its result.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="build instant in UTC, e.g. '2023-11-15 12:00:00'")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"sheltercast-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"sheltercast-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     fn = getattr(jobs, args.job)
     kwargs = {"as_of": args.as_of} if "as_of" in inspect.signature(fn).parameters and args.as_of else {}
     fn(spark, args.folder, **kwargs).show(args.show, truncate=False)

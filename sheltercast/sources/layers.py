@@ -25,7 +25,8 @@ BROADCAST_ROWS_SETTING = "sheltercast.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def _root(spark: SparkSession, root: str | None) -> str:
+def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
+    """Root of the stored layers: ``root``, else the warehouse setting, else Spark's warehouse."""
     root = root or spark.conf.get(WAREHOUSE_SETTING, None) or spark.conf.get(
         "spark.sql.warehouse.dir"
     )
@@ -40,7 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = f"{_root(spark, None)}/_checkpoints"
+        d = f"{warehouse_root(spark)}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
@@ -65,7 +66,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
         self.spark = spark
-        self.root = _root(spark, root)
+        self.root = warehouse_root(spark, root)
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         self.run_id = run_id or f"{stamp}-{uuid.uuid4().hex[:8]}"
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheltercast.sources.layers import checkpoint_root, _root
+from sheltercast.sources.layers import checkpoint_root, warehouse_root
 
 BUCKET_COLUMN = "__bucket"
 
@@ -36,7 +36,7 @@ def stream_locations(spark: SparkSession, stream: str, folder: str) -> tuple[str
     """
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     checkpoint = f"{checkpoint_root(spark)}/streams/{stream}-{tag}"
-    sink = f"{_root(spark, None)}/streams/{stream}-{tag}"
+    sink = f"{warehouse_root(spark)}/streams/{stream}-{tag}"
     return checkpoint, sink
 
 
