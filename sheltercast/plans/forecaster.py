@@ -142,7 +142,8 @@ def train_forecaster(
         F.avg(F.abs(F.col("label") - F.col("avg_occupied_l7d"))).alias("baseline_mae"),
         F.percentile_approx("__res", 0.1).alias("residual_q10"),
         F.percentile_approx("__res", 0.9).alias("residual_q90"),
-    ).crossJoin(train.agg(F.count(F.lit(1)).alias("train_pairs")))
+        train.agg(F.count(F.lit(1))).scalar().alias("train_pairs"),
+    )
     return model, report
 
 

@@ -1,6 +1,6 @@
 """Readers of the raw extracts and the stored layers that stages write and read back."""
 
-from sheltercast.sources.layers import Warehouse, checkpoint_root, sized_broadcast
+from sheltercast.sources.layers import Warehouse, broadcast_row_limit, checkpoint_root, warehouse_root
 from sheltercast.sources.readers import (
     conform,
     extract_path,
@@ -17,5 +17,6 @@ __all__ = [
     "scan_occupancy_shards",
     "scan_predictions",
     "scan_weather_shards",
-    "sized_broadcast",
+    "broadcast_row_limit",
+    "warehouse_root",
 ]

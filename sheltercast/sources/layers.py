@@ -18,7 +18,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "sheltercast.warehouse"
 BROADCAST_ROWS_SETTING = "sheltercast.broadcast.maxRows"
@@ -51,16 +50,6 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Meant for stored tables, where the count comes from file metadata.  Larger
-    inputs are returned unhinted, and the planner shuffles both sides instead.
-    """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 class Warehouse:
     """Catalog layers with whole-table replacement."""
 
