@@ -9,6 +9,9 @@ as a DataFrame.  ``as_of`` pins the build clock; see ``functions.clock``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sheltercast.plans import forecast as fc
@@ -19,7 +22,33 @@ from sheltercast.plans import weather as wx
 from sheltercast.plans.build import LayeredBuild
 
 
+_SHARED: dict[str, LayeredBuild] = {}
+
+
+@contextmanager
+def shared_build(spark: SparkSession, folder: str, as_of=None) -> Iterator[LayeredBuild]:
+    """Within the block, jobs over ``folder`` reuse one build.
+
+    Each stage is then built and stored once however many jobs need it, which
+    suits running several reports in one session.  Outside the block every job
+    starts a build of its own.
+    """
+    build = LayeredBuild(spark, folder, as_of=as_of)
+    previous = _SHARED.get(folder)
+    _SHARED[folder] = build
+    try:
+        yield build
+    finally:
+        if previous is None:
+            _SHARED.pop(folder, None)
+        else:
+            _SHARED[folder] = previous
+
+
 def _build(spark: SparkSession, folder: str, as_of=None) -> LayeredBuild:
+    shared = _SHARED.get(folder)
+    if shared is not None and shared.spark is spark and as_of is None:
+        return shared
     return LayeredBuild(spark, folder, as_of=as_of)
 
 
@@ -31,7 +60,7 @@ def clean_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_year_view(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """One year's all-station weather under the view name ``weather_view_<year>``."""
-    b = LayeredBuild(spark, folder)
+    b = _build(spark, folder)
     return b.weather_views()[b.years.index(year)]
 
 

@@ -100,10 +100,17 @@ def _check(spark, folder, name):
     assert _same(_rows(result.collect()), _rows(cur.fetchall()))
 
 
+@pytest.fixture(scope="module")
+def irregular(spark, data_dir):
+    """The irregular tables carry nulls, repeated rows and repeated keys; one build serves all jobs."""
+    folder = f"{data_dir}/odd"
+    with jobs.shared_build(spark, folder):
+        yield folder
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql_on_irregular_tables(spark, data_dir, name):
-    """The irregular tables carry nulls, repeated rows and repeated keys."""
-    _check(spark, f"{data_dir}/odd", name)
+def test_job_matches_sql_on_irregular_tables(spark, irregular, name):
+    _check(spark, irregular, name)
 
 
 @pytest.mark.parametrize("name", ["build_all_layers", "prediction_accuracy"])
