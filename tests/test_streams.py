@@ -1,6 +1,7 @@
 """Streams fed file by file, with repeats across files and a restart between files."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,22 +46,14 @@ def _split_copy(spark, src, dst, name, pieces):
 
 
 def _arrive(spark, staged, dst, name, i):
-    """Make staged piece ``i`` of ``name`` visible to the stream as ``<name>-part<i>.parquet``."""
-    spark.read.parquet(staged).coalesce(1).write.parquet(f"{dst}/tmp-{name}-{i}")
-    src = [p for p in _ls(spark, f"{dst}/tmp-{name}-{i}") if p.endswith(".parquet")][0]
-    _rename(spark, src, f"{dst}/{name}-part{i}.parquet")
-
-
-def _ls(spark, path):
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().toString() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path))]
-
-
-def _rename(spark, src, dst):
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst))
+    """Make staged piece ``i`` of ``name`` visible to the stream as ``<name>-part<i>.parquet``.
+
+    The file is written aside first and then moved in whole, as a landing folder expects.
+    """
+    aside = f"{dst}/aside-{name}-{i}"
+    spark.read.parquet(staged).coalesce(1).write.parquet(aside)
+    part = [f for f in os.listdir(aside) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(aside, part), f"{dst}/{name}-part{i}.parquet")
 
 
 def _feed(spark, data_dir, landing, names, pieces=3):
