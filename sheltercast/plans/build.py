@@ -202,14 +202,24 @@ class LayeredBuild:
         return self._once("key_date_weather", make)
 
     def integrated(self) -> DataFrame:
-        return self._once(
-            "integrated",
-            lambda: self.warehouse.replace(
-                wx.integrate_weather(self.flagged(), self.key_date_weather()),
+        def make():
+            weather = self.station_weather()
+            filled = self.key_date_weather()
+            small_weather = self.fits_broadcast(weather)
+            small_gaps = small_weather and self.fits_broadcast(wx.gap_fills(filled, weather))
+            return self.warehouse.replace(
+                wx.integrate_weather(
+                    self.flagged(),
+                    filled,
+                    weather=weather,
+                    broadcast_weather=small_weather,
+                    broadcast_gaps=small_gaps,
+                ),
                 "features",
                 "integrate_weather",
-            ),
-        )
+            )
+
+        return self._once("integrated", make)
 
     def forecast_features(self) -> DataFrame:
         return self._once(

@@ -63,19 +63,74 @@ def fill_key_date_weather(
     return filled.select("pkey", "occupancy_date", *TEMPERATURE_COLUMNS)
 
 
-def integrate_weather(flagged: DataFrame, filled: DataFrame) -> DataFrame:
+def complete_reading_dates(weather: DataFrame) -> DataFrame:
+    """Dates whose every reading has all three temperatures: filling never changes them."""
+    complete = F.col("temp_min").isNotNull() & F.col("temp_max").isNotNull() & F.col("temp_avg").isNotNull()
+    return (
+        weather.groupBy("date")
+        .agg(F.min(complete.cast("int")).alias("__complete"))
+        .where(F.col("__complete") == 1)
+        .select(F.col("date").alias("__complete_date"))
+    )
+
+
+def integrate_weather(
+    flagged: DataFrame,
+    filled: DataFrame,
+    weather: DataFrame | None = None,
+    broadcast_weather: bool = False,
+    broadcast_gaps: bool | None = None,
+) -> DataFrame:
     """Every flagged row with the filled temperatures of its (pkey, night).
 
     Rows with a null key never match and appear once with null temperatures;
-    they bypass the join so that they do not gather in a single join task.
+    they bypass the joins so that they do not gather in a single join task.
+
+    Given the station ``weather`` (small enough to broadcast), rows on nights
+    whose readings are complete take those readings through a broadcast join:
+    filling leaves such nights unchanged.  Only rows on the remaining nights are
+    joined to the filled (pkey, night) temperatures, so the bulk of the flagged
+    rows is never shuffled.
     """
-    keyed = flagged.where(F.col("pkey").isNotNull()).join(
-        filled, ["pkey", "occupancy_date"], "left"
-    )
+    keyed = flagged.where(F.col("pkey").isNotNull())
     unkeyed = flagged.where(F.col("pkey").isNull()).withColumns(
         {c: F.lit(None).cast("double") for c in TEMPERATURE_COLUMNS}
     )
-    return keyed.unionByName(unkeyed).select(*WEATHER_INTEGRATED_COLUMNS)
+    if weather is None or not broadcast_weather:
+        joined = keyed.join(filled, ["pkey", "occupancy_date"], "left")
+        return joined.unionByName(unkeyed).select(*WEATHER_INTEGRATED_COLUMNS)
+    complete = F.broadcast(complete_reading_dates(weather))
+    readings = F.broadcast(
+        weather.select(F.col("date").alias("__w_date"), *TEMPERATURE_COLUMNS)
+    )
+    on_complete = keyed.join(
+        complete, keyed["occupancy_date"] == complete["__complete_date"], "left_semi"
+    )
+    observed = on_complete.join(
+        readings, on_complete["occupancy_date"] == readings["__w_date"], "inner"
+    ).drop("__w_date")
+    on_gaps = keyed.join(
+        complete, keyed["occupancy_date"] == complete["__complete_date"], "left_anti"
+    )
+    gaps = filled.join(
+        complete, filled["occupancy_date"] == complete["__complete_date"], "left_anti"
+    )
+    if broadcast_gaps:
+        gaps = F.broadcast(gaps)
+    imputed = on_gaps.join(gaps, ["pkey", "occupancy_date"], "left")
+    return (
+        observed.unionByName(imputed)
+        .unionByName(unkeyed)
+        .select(*WEATHER_INTEGRATED_COLUMNS)
+    )
+
+
+def gap_fills(filled: DataFrame, weather: DataFrame) -> DataFrame:
+    """Filled (pkey, night) temperatures on nights without complete readings."""
+    complete = F.broadcast(complete_reading_dates(weather))
+    return filled.join(
+        complete, filled["occupancy_date"] == complete["__complete_date"], "left_anti"
+    )
 
 
 def weather_conflicts(shards: Sequence[DataFrame]) -> DataFrame:

@@ -212,3 +212,30 @@ def test_run_time_parsing(spark):
     bad = spark.createDataFrame([("junk",)], "t string")
     with pytest.raises(Exception):
         bad.select(parse_run_time("t")).collect()
+
+
+def test_split_weather_join_equals_plain_join(spark):
+    start = D(2022, 1, 1)
+    rows = [{"x_id": i, "occupancy_date": start + dt.timedelta(days=i)} for i in range(6)]
+    rows.append({"x_id": 99, "occupancy_date": start + dt.timedelta(days=2), "location_id": None})
+    flagged = _flag(spark, rows)
+    weather = wx.station_weather(
+        [weather_rows(spark, [
+            {"date": start, "min": 1.0, "max": 5.0, "temp": 3.0},
+            {"date": start + dt.timedelta(days=1), "min": 2.0, "max": 6.0, "temp": 4.0},
+            # one reading lacking its minimum: that column is filled, the others kept
+            {"date": start + dt.timedelta(days=2), "min": None, "max": 7.0, "temp": 5.0},
+            # two readings of one night
+            {"date": start + dt.timedelta(days=3), "min": 3.0, "max": 8.0, "temp": 6.0},
+            {"date": start + dt.timedelta(days=3), "min": 4.0, "max": 9.0, "temp": 7.0},
+            # day 4 has no reading
+            {"date": start + dt.timedelta(days=5), "min": 5.0, "max": 9.0, "temp": 7.0},
+        ])],
+        "990417",
+    )
+    filled = wx.fill_key_date_weather(flagged, weather)
+    plain = wx.integrate_weather(flagged, filled)
+    split = wx.integrate_weather(flagged, filled, weather=weather, broadcast_weather=True, broadcast_gaps=True)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    day2 = [r for r in split.collect() if r.occupancy_date == start + dt.timedelta(days=2) and r.pkey]
+    assert [(r.temp_min, r.temp_max) for r in day2] == [(1.5, 7.0)]

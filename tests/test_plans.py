@@ -69,3 +69,14 @@ def test_rebuild_gives_same_tables(spark, data_dir):
     again = {r.table_name: r.row_count for r in LayeredBuild(spark, folder, as_of=AS_OF).build_all().collect()}
     assert first == again
     assert spark.table("features.forecast_features").count() == first["forecast_features"]
+
+
+def test_flagged_rows_reach_weather_without_a_shuffle(spark, data_dir):
+    b = LayeredBuild(spark, f"{data_dir}/sf0.001", as_of=AS_OF)
+    weather = b.station_weather()
+    filled = b.key_date_weather()
+    text = plan(
+        wx.integrate_weather(b.flagged(), filled, weather=weather, broadcast_weather=True, broadcast_gaps=True)
+    )
+    assert "Exchange hashpartitioning" not in text.split("BroadcastExchange")[0]
+    assert "SortMergeJoin" not in text
