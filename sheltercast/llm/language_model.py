@@ -252,11 +252,13 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     parts = np.array([(0.0, 1.0) if s["r"] is None else (1.0, 10.0 ** s["r"]) for s in steps]).reshape(-1, 2)
     share = mixture(parts, np.array([float(s["n"]) for s in steps]), np.zeros(len(steps), int), 1)[0]
     frequency = F.col("n") / F.lit(float(max(tokens, 1)))
+    spelled_share = F.pow(F.lit(10.0), "spelling")
+    left = max(1 - (spelled.where("n > 0").agg(F.sum(spelled_share)).first()[0] or 0.0), 1e-6)
     scored = spelled.select(
         "word",
         (F.col("n") > 0).cast("int").alias("known"),
         F.log10((F.col("n") + 0.5) / F.lit(tokens + 0.5 * (kinds + 1))).alias("base"),
-        F.log10(F.lit(float(share[0])) * frequency + F.lit(float(share[1])) * F.pow(F.lit(10.0), "spelling")).alias("score"),
+        F.log10(F.lit(float(share[0])) * frequency + F.lit(float(share[1])) * F.when(F.col("n") > 0, spelled_share).otherwise(left)).alias("score"),
     )
     met = texts.mapInArrow(_occurrences, "word long, docs array<long>, times array<int>").join(scored, "word")
     sums = met.select("docs", "times", "known", "base", "score").mapInArrow(_sums, "id long, n_tokens long, n_known long, base_score double, score double")
