@@ -8,6 +8,8 @@ corpus.  Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +34,27 @@ COMMON_WORDS = {
 }
 
 
-def jensen_shannon(p: list[Column], q: list[Column]) -> Column:
-    """Distance (0 to 1) of two distributions: the root of their divergence in bits."""
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, wherever the optimiser moves the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
 
-    def part(a: Column, b: Column) -> Column:
-        return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
 
-    total = F.lit(0.0)
-    for a, b in zip(p, q):
-        total = total + part(a, b) + part(b, a)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+def shares(counts: Column) -> Column:
+    """An array of counts as shares of their sum."""
+    return let(counts, lambda c: let(F.greatest(total(c), F.lit(1.0)), lambda n: F.transform(c, lambda x: x / n)))
 
 
-def _shares(counts: str) -> Column:
-    """Shares of an array column of counts."""
-    return F.expr(f"transform({counts}, c -> c / greatest(aggregate({counts}, 0D, (a, b) -> a + b), 1D))")
+def jensen_shannon(p: Column, q: Column) -> Column:
+    """Distance (0 to 1) of two distributions given as arrays: the root of their divergence in bits."""
+
+    def part(a: Column, b: Column) -> Column:
+        return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
+
+    return F.sqrt(F.greatest(total(F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))) / 2, F.lit(0.0)))
 
 
 def _matched(text: Column, pattern: str) -> Column:
@@ -54,31 +62,32 @@ def _matched(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, F.lit(pattern), F.lit("")))
 
 
-def character_counts(text: Column, marked: Column) -> list[Column]:
+def character_shares(text: Column, marked: Column) -> Column:
     """Characters by class; ``marked`` is ``text`` without the plain ones."""
-    counts = [F.length(text) - F.length(marked), *(_matched(marked, p) for p in CHARACTER_CLASSES.values())]
-    return [*counts, F.length(text) - sum(counts[1:], counts[0])]
+    named = F.array(F.length(text) - F.length(marked), *(_matched(marked, p) for p in CHARACTER_CLASSES.values()))
+    counts = F.transform(named, lambda c: c.cast("double"))
+    return shares(let(counts, lambda c: F.concat(c, F.array(F.length(text) - total(c)))))
 
 
-def common_word_counts(text: Column, language: Column) -> list[Column]:
-    """Occurrences of each common word of the language between single spaces, then of all else by length."""
-    counts = []
-    for rank in range(8):
-        found = F.lit(None)
-        for name, words in COMMON_WORDS.items():
-            spaced = f" {words[rank]} "
-            found = F.when(language == name, (F.length(text) - F.length(F.replace(text, F.lit(spaced)))) / len(spaced)).otherwise(found)
-        counts.append(F.coalesce(found, F.lit(0.0)))
-    # the rest of the text in words of usual length
-    rest = F.greatest(F.length(text) / 6 - sum(counts[1:], counts[0]), F.lit(0.0))
-    return [*counts, rest]
+def common_word_shares(text: Column, language: Column) -> Column:
+    """Occurrences of the language's common words between single spaces, then of all else in words of usual length."""
+    lists = F.when(F.lit(False), F.array(F.lit("")))
+    for name, words in COMMON_WORDS.items():
+        lists = lists.when(language == name, F.array(*map(F.lit, words)))
+    lists = lists.otherwise(F.array(*[F.lit("the")] * 8))
+
+    def occurrences(word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        return (F.length(text) - F.length(F.replace(text, spaced))) / F.length(spaced)
+
+    return shares(let(F.transform(lists, occurrences), lambda c: F.concat(c, F.array(F.greatest(F.length(text) / 6 - total(c), F.lit(0.0))))))
 
 
 #: Words inside three-word windows that a list of words holds more than once.
 #: Positions are packed below the windows' hashes, so that one sort of plain numbers
 #: brings equal windows together.
-REPEATED_WORDS = """
-CASE WHEN size(w) < 4 THEN 0L ELSE aggregate(
+REPEATED_WORDS = r"""
+transform(array(regexp_extract_all(__text, '[^\\x20\\x09-\\x0D]+', 0)), w -> CASE WHEN size(w) < 4 THEN 0L ELSE aggregate(
   array(named_struct('b', length(bin(size(w))), 's', sort_array(transform(
     sequence(0, size(w) - 3),
     i -> shiftleft(shiftright(xxhash64(w[i], w[i + 1], w[i + 2]), length(bin(size(w)))), length(bin(size(w)))) + i)))),
@@ -89,7 +98,7 @@ CASE WHEN size(w) < 4 THEN 0L ELSE aggregate(
       k -> array(CAST(x.s[k - 1] & (shiftleft(1L, x.b) - 1) AS int), CAST(x.s[k] & (shiftleft(1L, x.b) - 1) AS int)))))),
     named_struct('covered', 0L, 'end', 0),
     (a, i) -> named_struct('covered', a.covered + i + 3 - greatest(a.end, i), 'end', i + 3),
-    a -> a.covered)) END
+    a -> a.covered)) END)[0]
 """
 
 
@@ -114,69 +123,57 @@ def judge_quality(
     without a list of common words are judged by characters alone.  Rows are judged one
     by one, so repeated rows and ids do not matter; an empty table stays empty.
     """
-    prepared = _prepared(docs, text_column, language_column)
-    references = _references(prepared, least_words)
-    text, words = F.col("__text"), F.col("w")
-    repeated, n_words = F.col("__repeated"), F.size("w").cast("long")
-    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    short = n_words < least_words
-    base_failed = short | (repeated > most_repeated * n_words)
-
-    def distance(shares: str) -> Column:
-        own = F.col(shares)
-        found = F.lit(0.0)
-        for language, reference in references.items():
-            q = reference[shares]
-            if q is not None:
-                d = jensen_shannon([own[i] for i in range(len(q))], [F.lit(x) for x in q])
-                found = F.when(F.col("__language") == language, d).otherwise(found)
-        return F.when(short, 0.0).otherwise(found)
-
-    measured = (
-        prepared.withColumn("w", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-        .withColumn("__repeated", F.expr(REPEATED_WORDS))
-        .withColumn("__character_distance", distance("__characters"))
-        .withColumn("__word_distance", distance("__common"))
-    )
-    quality = F.struct(
-        n_words.alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _matched(F.col("__marked"), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated.alias("n_repeat_words"),
-        base_failed.alias("base_failed"),
-        F.col("__character_distance").alias("character_distance"),
-        F.col("__word_distance").alias("word_distance"),
-        (~base_failed & (F.col("__character_distance") + F.col("__word_distance") <= most_distant)).alias("kept"),
-    )
-    return measured.select(F.struct(*[F.col(f"__row.`{c}`") for c in docs.columns]).alias("row"), quality.alias("quality"))
-
-
-def _prepared(docs: DataFrame, text_column: str, language_column: str) -> DataFrame:
-    """The rows as ``__row`` beside text, language group and the shares to compare."""
     language = docs[language_column]
     rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("__row"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         F.coalesce(docs[text_column], F.lit("")).alias("__text"),
         F.when(language.isin(*COMMON_WORDS), language).otherwise("other").alias("__language"),
-    ).withColumn("__marked", F.regexp_replace("__text", F.lit(PLAIN), F.lit("")))
-    text = F.col("__text")
-    return rows.select(
-        "*",
-        F.array(*[c.cast("double") for c in character_counts(text, F.col("__marked"))]).alias("__character_counts"),
-        F.array(*common_word_counts(text, F.col("__language"))).alias("__common_counts"),
-    ).select("*", _shares("__character_counts").alias("__characters"), _shares("__common_counts").alias("__common"))
-
-
-def _references(prepared: DataFrame, least_words: int) -> dict[str, dict[str, list[float] | None]]:
-    """Mean shares of each language group over its texts of some length: at most one row per listed language and one for the others."""
-    sizes = {"__characters": len(CHARACTER_CLASSES) + 2, "__common": 9}
-    means = [F.avg(F.col(name)[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
-    rows = prepared.where(F.length("__text") >= 6 * least_words).groupBy("__language").agg(*means).collect()
-    return {
-        r["__language"]: {
-            name: None if name == "__common" and r["__language"] == "other" else [r[f"{name}{i}"] for i in range(size)]
-            for name, size in sizes.items()
-        }
-        for r in rows
-    }
+    )
+    text, group = F.col("__text"), F.col("__language")
+    marked = F.regexp_replace(text, F.lit(PLAIN), F.lit(""))
+    characters = let(marked, lambda m: character_shares(text, m))
+    references = _references(rows.where(F.length(text) >= 6 * least_words), characters, common_word_shares(text, group))
+
+    def distance(own: Column, name: str) -> Column:
+        reference = F.when(F.lit(False), own)
+        for language, means in references.items():
+            reference = reference.when(group == language, F.array(*map(F.lit, means[name])))
+        return F.coalesce(jensen_shannon(own, reference), F.lit(0.0))
+
+    facts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
+        F.expr(REPEATED_WORDS).alias("repeated"),
+        F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD)).alias("lines"),
+        marked.alias("marked"),
+    )
+
+    def verdict(f: Column) -> Column:
+        n_words = F.size(f["words"]).cast("long")
+        short = n_words < least_words
+        near = F.struct(
+            (short | (f["repeated"] > most_repeated * n_words)).alias("failed"),
+            F.when(short, 0.0).otherwise(distance(character_shares(text, f["marked"]), "characters")).alias("characters"),
+            F.when(short | (group == "other"), 0.0).otherwise(distance(common_word_shares(text, group), "words")).alias("words"),
+        )
+        return let(near, lambda d: F.struct(
+            n_words.alias("n_words"),
+            F.length(F.array_join(f["words"], "")).cast("long").alias("word_chars"),
+            _matched(f["marked"], SYMBOLS).cast("long").alias("n_symbols"),
+            (F.size(f["lines"]) - F.size(F.array_distinct(f["lines"]))).cast("long").alias("n_dup_lines"),
+            f["repeated"].alias("n_repeat_words"),
+            d["failed"].alias("base_failed"),
+            d["characters"].alias("character_distance"),
+            d["words"].alias("word_distance"),
+            (~d["failed"] & (d["characters"] + d["words"] <= most_distant)).alias("kept"),
+        ))
+
+    return rows.select("row", let(facts, verdict).alias("quality"))
+
+
+def _references(rows: DataFrame, characters: Column, words: Column) -> dict[str, dict[str, list[float]]]:
+    """Mean shares of each language group: at most one row per listed language and one for the others."""
+    sizes = {"characters": len(CHARACTER_CLASSES) + 2, "words": 9}
+    measured = rows.select("__language", F.explode(F.array(F.struct(characters.alias("characters"), words.alias("words")))).alias("m"))
+    means = [F.avg(F.col(f"m.{name}")[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
+    found = measured.groupBy("__language").agg(*means).collect()
+    return {r["__language"]: {name: [r[f"{name}{i}"] for i in range(size)] for name, size in sizes.items()} for r in found}
