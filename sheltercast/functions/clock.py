@@ -3,19 +3,14 @@
 Coverage ratios and the forecast horizon depend on "today".  A build takes one
 instant and derives both dates from it, so every stage of one build agrees.  The
 instant is, in order of preference: the ``as_of`` argument, the session setting
-``sheltercast.as_of`` (text such as ``2023-11-15 12:00:00``, read as UTC), or the
-extract instant implied by the data: noon UTC on the day after the latest
-reported night.  The last choice makes a rebuild of the same extracts give the
-same tables, which a wall-clock default would not.
+``sheltercast.as_of`` (text such as ``2023-11-15 12:00:00``, read as UTC), or now.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 AS_OF_SETTING = "sheltercast.as_of"
 
@@ -36,35 +31,10 @@ def _to_instant(value) -> dt.datetime:
     return _to_instant(dt.datetime.fromisoformat(text))
 
 
-def as_of_instant(
-    spark: SparkSession,
-    as_of=None,
-    occupancy: Iterable[DataFrame] | None = None,
-    date_col: str = "occupancy_date",
-) -> dt.datetime:
-    """Resolve the build instant as a naive UTC ``datetime``.
-
-    Deriving it from the data runs one aggregate over the date column of the
-    occupancy extracts and returns a single value to the driver.
-    """
-    if as_of is not None:
-        return _to_instant(as_of)
-    setting = spark.conf.get(AS_OF_SETTING, None)
-    if setting:
-        return _to_instant(setting)
-    if occupancy is None:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    latest = None
-    for frame in occupancy:
-        value = frame.agg(F.max(date_col)).first()[0]
-        if value is not None and (latest is None or value > latest):
-            latest = value
-    if latest is None:
-        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(latest, dt.datetime):
-        latest = latest.date()
-    nxt = latest + dt.timedelta(days=1)
-    return dt.datetime(nxt.year, nxt.month, nxt.day, 12, 0)
+def as_of_instant(spark: SparkSession, as_of=None) -> dt.datetime:
+    """Resolve the build instant as a naive UTC ``datetime``."""
+    chosen = as_of if as_of is not None else spark.conf.get(AS_OF_SETTING, None)
+    return _to_instant(chosen or dt.datetime.now(dt.timezone.utc))
 
 
 def coverage_date(instant: dt.datetime) -> dt.date:

@@ -66,7 +66,7 @@ def weather_year_view(spark: SparkSession, folder: str, year: int = 2022) -> Dat
 
 def station_weather(spark: SparkSession, folder: str) -> DataFrame:
     """City station temperatures over both years, read through the yearly views."""
-    return _build(spark, folder).station_weather()
+    return _build(spark, folder).station_weather().orderBy("date")
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def key_year_coverage(spark: SparkSession, folder: str, as_of=None) -> DataFrame
 def approx_key_year_coverage(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Key-year coverage from approximate distinct counts of nights."""
     b = _build(spark, folder, as_of)
-    return occ.approx_key_year_coverage(b.flagged(), b.coverage_day, threshold=b.threshold, **b.coverage_years)
+    return occ.approx_key_year_coverage(b.encoded(), b.coverage_day, threshold=b.threshold, **b.coverage_years)
 
 
 def cohort_keys(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -138,7 +138,7 @@ def trailing_averages(spark: SparkSession, folder: str, as_of=None) -> DataFrame
 def forecast_horizon(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The five future nights the forecast covers."""
     b = _build(spark, folder, as_of)
-    return fc.forecast_horizon(b.integrated(), b.forecast_day)
+    return fc.forecast_horizon(b.clean(), b.forecast_day)
 
 
 def cohort_attributes(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

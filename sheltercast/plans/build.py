@@ -88,9 +88,7 @@ class LayeredBuild:
     @property
     def instant(self) -> dt.datetime:
         if "instant" not in self.__dict__:
-            self.__dict__["instant"] = as_of_instant(
-                self.spark, self._as_of, self.occupancy_shards()
-            )
+            self.__dict__["instant"] = as_of_instant(self.spark, self._as_of)
         return self.__dict__["instant"]
 
     @property
@@ -166,7 +164,6 @@ class LayeredBuild:
 
         def make():
             dictionary = self.dictionary()
-            coverage_name = "key_year_coverage" + ("_scoped" if scoped else "")
             flagged = occ.flag_cohort(
                 self.clean(),
                 dictionary,
@@ -175,10 +172,7 @@ class LayeredBuild:
                 match_year=match_year,
                 threshold=self.threshold,
                 broadcast_dictionary=self.fits_broadcast(dictionary),
-                store_coverage=lambda cov: self._once(
-                    coverage_name,
-                    lambda: self.warehouse.replace(cov, "clean", coverage_name),
-                ),
+                store_coverage=lambda _: self.key_year_coverage(scoped),
                 broadcast_limit=self.fits_broadcast,
                 **self.coverage_years,
             )
@@ -186,9 +180,24 @@ class LayeredBuild:
 
         return self._once("flagged" + suffix, make)
 
+    def encoded(self, scoped: bool = False) -> DataFrame:
+        """Clean rows with their category ids and entity keys."""
+        dictionary = self.dictionary()
+        return occ.encode_entities(
+            self.clean(), dictionary, scoped=scoped, broadcast=self.fits_broadcast(dictionary)
+        )
+
     def key_year_coverage(self, scoped: bool = False) -> DataFrame:
-        self.flagged(scoped=scoped)
-        return self._done["key_year_coverage" + ("_scoped" if scoped else "")]
+        """Coverage figures on their own; flagging reads them, they do not need its rows."""
+        name = "key_year_coverage" + ("_scoped" if scoped else "")
+
+        def make():
+            coverage = occ.key_year_coverage(
+                self.encoded(scoped), self.coverage_day, self.threshold, **self.coverage_years
+            )
+            return self.warehouse.replace(coverage, "clean", name)
+
+        return self._once(name, make)
 
     # -- features layer -------------------------------------------------------
     def key_date_weather(self) -> DataFrame:

@@ -13,9 +13,15 @@ from sheltercast.schemas import MEASURE_FAMILIES, OCCUPANCY_SCHEMA, TEMPERATURE_
 
 
 def distinct_records(shards: Sequence[DataFrame]) -> DataFrame:
-    """Distinct rows of all extracts together (a record delivered twice counts once),
-    with the measures merged by capacity type."""
-    return merge_measure_families(union_distinct(shards), "capacity_type", MEASURE_FAMILIES)
+    """Nightly counts of all extracts together, with the measures merged by capacity type.
+
+    A record delivered twice counts once: rows equal in ``x_id`` are copies, so the few
+    columns needed here tell records apart.
+    """
+    families = [f for f in MEASURE_FAMILIES if f[0] in ("capacity_actual", "occupied")]
+    columns = ["x_id", "occupancy_date", "program_id", "sector", "capacity_type", *(c for f in families for c in f[1:])]
+    rows = union_distinct([s.select(*columns) for s in shards])
+    return merge_measure_families(rows, "capacity_type", families)
 
 
 def _both(a: str, b: str):
@@ -58,14 +64,14 @@ def daily_occupancy_weather(
     )
 
 
-def approx_daily_programs(shards: Sequence[DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_daily_programs(shards: Sequence[DataFrame]) -> DataFrame:
     """Approximate distinct programs reporting each night, over all extracts."""
     rows = None
     for s in shards:
         part = s.select("occupancy_date", "program_id")
         rows = part if rows is None else rows.unionByName(part)
     return rows.groupBy("occupancy_date").agg(
-        F.approx_count_distinct("program_id", rsd).cast("long").alias("programs")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("program_id", 16)), F.lit(0)).cast("long").alias("programs")
     )
 
 

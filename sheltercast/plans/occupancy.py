@@ -119,22 +119,21 @@ def coverage_from_flagged(flagged: DataFrame, as_of_date: dt.date, **kw) -> Data
 
 
 def approx_key_year_coverage(
-    flagged: DataFrame,
+    keyed: DataFrame,
     as_of_date: dt.date,
-    rsd: float = 0.01,
     threshold: float = 0.75,
     closed_years: Sequence[int] = (2022,),
     open_year: int = 2023,
 ) -> DataFrame:
-    """Key-year coverage from HyperLogLog++ distinct counts of nights.
+    """Key-year coverage from HyperLogLog sketches of nights.
 
     One partial aggregate per task and a fixed-size sketch per key-year, instead
     of an exact distinct, for histories too long to deduplicate.
     """
     counts = (
-        flagged.where(F.col("pkey").isNotNull())
+        keyed.where(F.col("pkey").isNotNull())
         .groupBy("pkey", F.year("occupancy_date").cast("long").alias("year_date"))
-        .agg(F.approx_count_distinct("occupancy_date", rsd).cast("double").alias("days_open"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_date("occupancy_date"), 16)).cast("double").alias("days_open"))
     )
     ratio = coverage_ratio("days_open", "year_date", as_of_date, closed_years, open_year)
     return (

@@ -63,16 +63,17 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}/run={self.run_id}"
 
     def replace(self, df: DataFrame, layer: str, name: str, sort_by: str | None = None) -> DataFrame:
-        """Store ``df`` whole as ``layer.name`` and return the stored table."""
+        """Store ``df`` whole as ``layer.name`` and return the rows just written.
+
+        The catalog is pointed at the new files once all are in place, so a write that
+        fails leaves the table as it was.
+        """
+        location = self.location(layer, name)
+        (df.orderBy(sort_by) if sort_by else df).write.mode("overwrite").parquet(location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        out = df.orderBy(sort_by) if sort_by else df
-        (
-            out.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.location(layer, name))
-            .saveAsTable(f"`{layer}`.`{name}`")
-        )
-        return self.spark.table(f"`{layer}`.`{name}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        self.spark.catalog.createTable(f"`{layer}`.`{name}`", path=location, source="parquet")
+        return self.spark.read.parquet(location)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish ``df`` under ``name`` without storing rows."""

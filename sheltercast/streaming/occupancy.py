@@ -22,6 +22,7 @@ from sheltercast.streaming.common import (
 )
 
 _FILE = "__file"
+COVERAGE_KEYS = ("program_id", "year_date")
 
 
 def _tagged_extracts(spark: SparkSession, folder: str, years: Sequence[int]) -> DataFrame:
@@ -93,7 +94,7 @@ def start_program_coverage(spark: SparkSession, folder: str, available_now: bool
     writer = (
         program_nights_stream(spark, folder)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: upsert_by_key(batch, sink, ["program_id", "year_date"]))
+        .foreachBatch(lambda batch, batch_id: upsert_by_key(batch, sink, batch_id, COVERAGE_KEYS))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -121,7 +122,5 @@ def run_program_coverage(spark: SparkSession, folder: str, as_of=None) -> DataFr
     """Process every extract file present and return coverage per program and year."""
     query, sink = start_program_coverage(spark, folder)
     query.awaitTermination()
-    counts = read_keyed(spark, sink)
-    latest = counts.select(F.col("last_date").alias("occupancy_date"))
-    instant = as_of_instant(spark, as_of, [latest])
-    return program_coverage(counts, coverage_date(instant))
+    counts = read_keyed(spark, sink, COVERAGE_KEYS)
+    return program_coverage(counts, coverage_date(as_of_instant(spark, as_of)))

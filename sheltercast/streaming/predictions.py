@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import pickle
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sheltercast.functions import parse_run_time
 from sheltercast.schemas import PREDICTION_SCHEMA
 from sheltercast.streaming.common import read_keyed, stream_extract, stream_locations, upsert_by_key
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("timed", T.BooleanType()),
-        T.StructField("best", T.LongType()),
-        T.StructField("rows", T.BinaryType()),
-    ]
-)
+KEYS = ("pkey",)
 
 OUTPUT_SCHEMA = T.StructType(
     PREDICTION_SCHEMA.fields
@@ -32,60 +22,37 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-def _newest(chunk: pd.DataFrame):
-    """(timed, best time as ns, rows of the newest run) of one chunk of a key's rows."""
-    timed = chunk[chunk["pred_time_dt"].notna()]
-    if len(timed):
-        best = timed["pred_time_dt"].max()
-        return True, int(pd.Timestamp(best).value), timed[timed["pred_time_dt"] == best]
-    return False, 0, chunk
-
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """Distinct rows of each key's newest run; rows without a run time only where a key has no other."""
+    newest = rows.groupBy("pkey").agg(F.max("pred_time_dt").alias("__newest"))
+    kept = rows.alias("r").join(
+        newest.alias("n"),
+        F.col("r.pkey").eqNullSafe(F.col("n.pkey")) & F.col("r.pred_time_dt").eqNullSafe(F.col("n.__newest")),
+        "left_semi",
+    )
+    return kept.distinct()
 
-def latest_run_rows(key, chunks, state):
-    """Per key, keep the distinct rows of the newest run seen so far.
 
-    A newer run replaces the kept rows, the same run adds to them, an older run
-    is ignored; rows without a run time only count while the key has no timed
-    row.  The key's current rows are emitted whenever the batch touched it.
-    """
-    if state.exists:
-        timed, best, blob = state.get
-        current = pickle.loads(blob)
-    else:
-        timed, best, current = None, 0, None
+def merge_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Bring the table of newest runs up to date with a batch of log rows."""
     columns = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "pred_rank"]
-    for chunk in chunks:
-        c_timed, c_best, c_rows = _newest(chunk[columns])
-        if current is None or (c_timed and not timed) or (c_timed and timed and c_best > best):
-            timed, best, current = c_timed, c_best, c_rows
-        elif c_timed == timed and (not c_timed or c_best == best):
-            current = pd.concat([current, c_rows], ignore_index=True)
-        current = current.drop_duplicates(ignore_index=True)
-    state.update((bool(timed), int(best), pickle.dumps(current)))
-    yield current.assign(pred_rank=1)
-
-
-def latest_predictions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream of each key's current newest-run rows, emitted as keys change."""
-    log = stream_extract(spark, folder, "occupancy_predictions", PREDICTION_SCHEMA)
-    parsed = log.withColumn("pred_time_dt", parse_run_time("pred_time"))
-    return parsed.groupBy("pkey").applyInPandasWithState(
-        latest_run_rows,
-        OUTPUT_SCHEMA,
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    rows = batch.select(*columns)
+    current = read_keyed(batch.sparkSession, sink, KEYS, before=batch_id)
+    if current is not None:
+        touched = rows.select(F.col("pkey").alias("__touched")).distinct()
+        held = current.join(touched, F.col("pkey").eqNullSafe(F.col("__touched")), "left_semi")
+        rows = rows.unionByName(held.select(*columns))
+    upsert_by_key(newest_runs(rows).withColumn("pred_rank", F.lit(1).cast("long")), sink, batch_id, KEYS)
 
 
 def start_latest_predictions(
     spark: SparkSession, folder: str, available_now: bool = True
 ) -> tuple[StreamingQuery, str]:
     checkpoint, sink = stream_locations(spark, "latest_predictions", folder)
+    log = stream_extract(spark, folder, "occupancy_predictions", PREDICTION_SCHEMA)
     writer = (
-        latest_predictions_stream(spark, folder)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: upsert_by_key(batch, sink, ["pkey"]))
+        log.withColumn("pred_time_dt", parse_run_time("pred_time"))
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, sink, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -96,4 +63,4 @@ def run_latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Process every log file present and return the key-maintained latest rows."""
     query, sink = start_latest_predictions(spark, folder)
     query.awaitTermination()
-    return read_keyed(spark, sink).select(*OUTPUT_SCHEMA.fieldNames())
+    return read_keyed(spark, sink, KEYS).select(*OUTPUT_SCHEMA.fieldNames())

@@ -104,7 +104,7 @@ def _check(spark, folder, name):
 def irregular(spark, data_dir):
     """The irregular tables carry nulls, repeated rows and repeated keys; one build serves all jobs."""
     folder = f"{data_dir}/odd"
-    with jobs.shared_build(spark, folder):
+    with jobs.shared_build(spark, folder, as_of="2023-11-15 12:00:00"):
         yield folder
 
 

@@ -13,9 +13,9 @@ AS_OF = "2023-11-15 12:00:00"
 
 
 def test_approx_key_year_coverage_close_to_exact(spark, data_dir):
-    b = LayeredBuild(spark, f"{data_dir}/odd", as_of=AS_OF)
+    b = LayeredBuild(spark, f"{data_dir}/sf0.1", as_of=AS_OF)
     exact = {(r.pkey, r.year_date): r for r in b.key_year_coverage().collect()}
-    approx = occ.approx_key_year_coverage(b.flagged(), b.coverage_day).collect()
+    approx = occ.approx_key_year_coverage(b.encoded(), b.coverage_day).collect()
     assert {(r.pkey, r.year_date) for r in approx} == set(exact)
     for r in approx:
         e = exact[(r.pkey, r.year_date)]
@@ -25,7 +25,7 @@ def test_approx_key_year_coverage_close_to_exact(spark, data_dir):
 
 
 def test_approx_daily_programs_close_to_exact(spark, data_dir):
-    folder = f"{data_dir}/odd"
+    folder = f"{data_dir}/sf0.1"
     shards = scan_occupancy_shards(spark, [f"{folder}/occupancy_2022.parquet", f"{folder}/occupancy_2023.parquet"])
     approx = {r.occupancy_date: r.programs for r in mon.approx_daily_programs(shards).collect()}
     both = shards[0].unionByName(shards[1])
@@ -37,6 +37,7 @@ def test_approx_daily_programs_close_to_exact(spark, data_dir):
     assert all(abs(approx[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
 
 
-def test_build_clock_defaults_to_extract_date(spark, data_dir):
-    b = LayeredBuild(spark, f"{data_dir}/sf0.001")
-    assert b.instant == dt.datetime(2023, 11, 15, 12, 0)
+def test_build_clock_is_now_unless_given(spark, data_dir):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert abs(LayeredBuild(spark, f"{data_dir}/sf0.001").instant - now) < dt.timedelta(minutes=5)
+    assert LayeredBuild(spark, f"{data_dir}/sf0.001", as_of=AS_OF).instant == dt.datetime(2023, 11, 15, 12, 0)

@@ -11,12 +11,13 @@ from sheltercast.plans import predictions as pred
 from sheltercast.plans import weather as wx
 from sheltercast.sources import scan_occupancy_shards, scan_predictions, scan_weather_shards
 from sheltercast.streaming.occupancy import (
+    COVERAGE_KEYS,
     program_coverage,
     start_clean_occupancy,
     start_program_coverage,
 )
 from sheltercast.streaming.common import read_keyed
-from sheltercast.streaming.predictions import start_latest_predictions
+from sheltercast.streaming.predictions import KEYS, start_latest_predictions
 from sheltercast.streaming.weather import start_station_weather
 
 
@@ -106,7 +107,7 @@ def test_program_coverage_stream_counts_late_nights_once(spark, data_dir, landin
             _arrive(spark, staged[n][i], landing, n, i)
         q, sink = start_program_coverage(spark, landing)
         q.awaitTermination()
-    got = program_coverage(read_keyed(spark, sink), dt.date(2023, 11, 15))
+    got = program_coverage(read_keyed(spark, sink, COVERAGE_KEYS), dt.date(2023, 11, 15))
     rows = (
         spark.read.parquet(*[f"{data_dir}/odd/{n}.parquet" for n in names])
         .where("program_id IS NOT NULL")
@@ -125,7 +126,7 @@ def test_latest_predictions_stream_matches_batch(spark, data_dir, landing):
         _arrive(spark, staged[name][i], landing, name, i)
         q, sink = start_latest_predictions(spark, landing)
         q.awaitTermination()
-    got = read_keyed(spark, sink)
+    got = read_keyed(spark, sink, KEYS)
     want = pred.latest_predictions(
         pred.rank_predictions(scan_predictions(spark, f"{data_dir}/odd/{name}.parquet"))
     )
