@@ -247,7 +247,7 @@ def program_coverage_stream(spark: SparkSession, folder: str, as_of=None) -> Dat
     """Running distinct nights per program and year, and its share of the year."""
     from sheltercast.streaming.occupancy import run_program_coverage
 
-    return run_program_coverage(spark, folder, as_of)
+    return run_program_coverage(spark, folder, _build(spark, folder, as_of).instant)
 
 
 def station_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
