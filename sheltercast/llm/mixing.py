@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sheltercast.llm.common import NO_ID, WORD, stored
 
 #: Documents per key range of the largest source, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
