@@ -31,7 +31,7 @@ _NO_RANK = np.int32(2**31 - 1)
 _SLOTS = 1 << 18
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text handled at a time.
-AT_ONCE = 1 << 24
+AT_ONCE = 1 << 22
 
 
 def byte_characters() -> list[str]:
@@ -181,7 +181,7 @@ def _all_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _all_powers(1 << max(20, size.bit_length()))
+    up, down = _all_powers(1 << max(20, (size - 1).bit_length()))
     return up[:size], down
 
 

@@ -27,7 +27,7 @@ from sheltercast.llm.common import NO_ID, integers, stored, text_buffer
 ORDER, SYMBOLS, BUCKETS = 4, 64, 24
 ROUNDS = 30
 #: Bytes of text handled at a time, and documents whose sums a task holds.
-AT_ONCE, HELD = 1 << 24, 500_000
+AT_ONCE, HELD = 1 << 22, 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
