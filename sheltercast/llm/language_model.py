@@ -26,8 +26,10 @@ from sheltercast.llm.common import NO_ID, integers, stored, text_buffer
 
 ORDER, SYMBOLS, BUCKETS = 4, 64, 24
 ROUNDS = 30
-#: Bytes of text handled at a time, and documents whose sums a task holds.
-AT_ONCE, HELD = 1 << 22, 500_000
+#: Bytes of text handled at a time, and occurrences a task holds before it sums them up.
+AT_ONCE, HELD = 1 << 22, 1_000_000
+#: Documents whose sums are put together at once, about.
+GROUP = 2_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -188,31 +190,59 @@ def learn_spelling(words: DataFrame) -> Spelling:
     return Spelling(byte_counts, *table(words.select("spelled").mapInArrow(_grams(symbol), "gram long, n long")))
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, sums over the words that meet in this task."""
+SUMS = ("n_tokens", "n_known", "base_score", "score")
+
+
+def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Different ids and the sums of their values."""
+    ids, *values = (np.concatenate(x) for x in zip(*rows))
+    docs, same = np.unique(ids, return_inverse=True)
+    return docs, *(np.bincount(same, v, minlength=len(docs)) for v in values)
+
+
+def _partial_sums(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents' sums over the words that meet in this task, as one row of lists for each group of documents."""
 
     def out(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids, *values = (np.concatenate(x) for x in zip(*rows))
-        docs, same = np.unique(ids, return_inverse=True)
-        sums = [np.bincount(same, v, minlength=len(docs)) for v in values]
-        arrays = [docs, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3]]
-        return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["id", "n_tokens", "n_known", "base_score", "score"])
+        docs, *sums = _summed(rows)
+        group = ((docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        some, first = np.unique(group[order], return_index=True)
+        ends = np.append(first, len(order)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (docs, *sums)]
+        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int64)), *lists], names=["group", "id", *SUMS])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[np.ndarray, ...]] = []
+        waiting = 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = integers(pc.list_value_length(batch.column("docs")))
+            ids, times = integers(batch.column("docs").flatten()), integers(batch.column("times").flatten()).astype(float)
+            known, base, score = (np.repeat(integers(batch.column(c)).astype(float), sizes) for c in ("known", "base", "score"))
+            rows.append((ids, times, times * known, times * base, times * score))
+            waiting += len(ids)
+            if waiting > HELD:
+                yield out(rows)
+                rows, waiting = [], 0
+        if rows:
+            yield out(rows)
+
+    return sums
 
+
+def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document; all lists of its group are in this task."""
     rows: list[tuple[np.ndarray, ...]] = []
-    waiting = 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = integers(pc.list_value_length(batch.column("docs")))
-        ids, times = integers(batch.column("docs").flatten()), integers(batch.column("times").flatten()).astype(float)
-        known, base, score = (np.repeat(integers(batch.column(c)).astype(float), sizes) for c in ("known", "base", "score"))
-        rows.append((ids, times, times * known, times * base, times * score))
-        waiting += len(ids)
-        if waiting > HELD:
-            yield out(rows)
-            rows, waiting = [], 0
+        if batch.num_rows:
+            rows.append(tuple(integers(batch.column(c).flatten()) for c in ("id", *SUMS)))
+            rows = [_summed(rows)]
     if rows:
-        yield out(rows)
+        docs, tokens, known, base, score = rows[0]
+        arrays = [docs, np.rint(tokens).astype(np.int64), np.rint(known).astype(np.int64), base, score]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["id", *SUMS])
 
 
 def held_out(id_column: Column, folds: int = 5, fold: int = 1) -> Column:
@@ -261,8 +291,10 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.log10(F.lit(float(share[0])) * frequency + F.lit(float(share[1])) * F.when(F.col("n") > 0, spelled_share).otherwise(left)).alias("score"),
     )
     met = texts.mapInArrow(_occurrences, "word long, docs array<long>, times array<int>").join(scored, "word")
-    sums = met.select("docs", "times", "known", "base", "score").mapInArrow(_sums, "id long, n_tokens long, n_known long, base_score double, score double")
-    sums = sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    groups = docs.count() // GROUP + 1
+    lists = ", ".join(f"{c} array<double>" for c in SUMS)
+    parts = met.select("docs", "times", "known", "base", "score").mapInArrow(_partial_sums(groups), f"group long, id array<long>, {lists}")
+    sums = parts.repartition("group").mapInArrow(_whole_sums, "id long, n_tokens long, n_known long, base_score double, score double")
     own = F.when(F.col("id") != NO_ID, F.col("id"))
     return sums.select(
         own.alias(id_column), held_out(own).alias("held_out"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
