@@ -13,11 +13,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheltercast.plans import forecast as fc
 from sheltercast.plans import monitoring as mon
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans import predictions as pred
+from sheltercast.plans import programs as prog
+from sheltercast.plans import sectors as sec
 from sheltercast.plans import weather as wx
 from sheltercast.plans.build import LayeredBuild
 
@@ -235,6 +238,54 @@ def build_all_layers(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return _build(spark, folder, as_of).build_all()
 
 
+# -- programs and sectors -----------------------------------------------------
+def program_capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights on which a program's capacity changed, and by how much."""
+    return prog.program_capacity_changes(mon.distinct_records(_build(spark, folder).occupancy_shards()))
+
+
+def program_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each program's names, site and categories with the dates every version holds."""
+    return prog.program_history(_build(spark, folder).occupancy_shards())
+
+
+def expected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Places to expect free per program on the coming nights."""
+    b = _build(spark, folder)
+    return prog.expected_vacancies(b.ranked(), mon.distinct_records(b.occupancy_shards()))
+
+
+def sector_occupancy_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly occupancy percent per client sector and its change from the week before."""
+    return sec.sector_occupancy_weekly(mon.distinct_records(_build(spark, folder).occupancy_shards()))
+
+
+def sector_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the people sheltered per sector move with the city's temperatures."""
+    b = _build(spark, folder)
+    return sec.sector_weather_correlation(mon.daily_sector_occupancy(b.occupancy_shards()), b.station_weather())
+
+
+def forecast_vs_actual_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's newest predictions beside the nights since reported."""
+    b = _build(spark, folder)
+    return pred.forecast_vs_actual_latest(pred.latest_predictions(b.ranked()), b.encoded())
+
+
+def forecast_feature_history(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Training table: trailing averages known on every past night and the five nights after it."""
+    b = _build(spark, folder, as_of)
+    return b.warehouse.replace(fc.forecast_feature_history(b.integrated()), "features", "forecast_feature_history")
+
+
+def extend_category_dictionary(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """Add the category values of ``occupancy_<year>`` to the stored dictionary; ids once given stay."""
+    b = LayeredBuild(spark, folder, years=(year,))
+    stored = b.warehouse.table("clean", "category_dictionary")
+    extended = occ.extend_category_dictionary(stored, b.occupancy_shards()[0])
+    return b.warehouse.replace(extended, "clean", "category_dictionary")
+
+
 # -- streams ------------------------------------------------------------------
 def clean_occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Merged occupancy table maintained from extract files as they arrive."""
@@ -269,36 +320,39 @@ def train_occupancy_forecaster(spark: SparkSession, folder: str, as_of=None) ->
     """Fit the occupancy forecaster on the weather-integrated history.
 
     Returns its held-out report: test and training pairs, mean absolute error
-    beside the trailing-mean baseline, and the residual quantiles of the 80% band.
-    The fitted model is saved under the warehouse root.
+    beside the trailing-mean baseline, the residual quantiles of the 80% band, and
+    where the fitted model is saved.  The report is stored as ``models.occupancy_forecaster``.
     """
     from sheltercast.plans.forecaster import train_forecaster
 
     b = _build(spark, folder, as_of)
     model, report = train_forecaster(b.integrated())
-    model.write().overwrite().save(b.warehouse.location("models", "occupancy_forecaster"))
-    return report
+    path = b.warehouse.location("models", "fitted_forecaster")
+    model.write().overwrite().save(path)
+    return b.warehouse.replace(report.withColumn("model_path", F.lit(path)), "models", "occupancy_forecaster")
 
 
 def score_forecast_features(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Forecast every forecast-feature row and append the rows to a log in the log's layout.
+    """Forecast every forecast-feature row, add the rows to the log of scored runs and return that log.
 
-    The log is the ``prediction.scored_predictions`` table; ranking it with
+    The forecaster trained last is used; where there is none, one is trained first.  A run
+    scored again for the same time replaces its earlier rows.  Ranking the log with
     ``rank_predictions`` makes these runs compete with the external ones.
     """
-    from sheltercast.plans.forecaster import score_features, train_forecaster
+    from pyspark.ml import PipelineModel
+
+    from sheltercast.plans.forecaster import add_run, score_features
 
     b = _build(spark, folder, as_of)
-    history = b.integrated()
-    model, report = train_forecaster(history)
-    band = report.first()
+    if spark.catalog.tableExists("models.occupancy_forecaster"):
+        trained = b.warehouse.table("models", "occupancy_forecaster").first()
+    else:
+        trained = train_occupancy_forecaster(spark, folder, as_of).first()
     rows = score_features(
-        model, b.forecast_features(), history, b.forecast_day, b.instant,
-        band["residual_q10"] or 0.0, band["residual_q90"] or 0.0,
+        PipelineModel.load(trained["model_path"]), b.forecast_features(), b.integrated(), b.forecast_day, b.instant,
+        trained["residual_q10"] or 0.0, trained["residual_q90"] or 0.0,
     )
-    location = f"{b.warehouse.root}/prediction/scored_predictions"
-    rows.write.mode("append").parquet(location)
-    return spark.read.parquet(location)
+    return add_run(rows, f"{b.warehouse.root}/prediction/scored_runs", b.instant)
 
 
 def occupancy_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,8 @@
 They run over the raw extracts registered as views under their file names
 (``occupancy_2022``, ``occupancy_2023``, ``weather_2022``, ``weather_2023``,
 ``occupancy_predictions``) and serve as a second implementation to test the
-Spark stages against.  The build instant is fixed at 2023-11-15 12:00 UTC, the
-instant a default build derives for extracts ending on 2023-11-14, and the city
-station is '990417'.
+Spark stages against.  The build instant is fixed at 2023-11-15 12:00 UTC and the
+city station is '990417'.
 """
 
 from __future__ import annotations
@@ -422,3 +421,110 @@ FROM (
         UNION ALL SELECT program_id, occupancy_date FROM occupancy_2023)
   WHERE program_id IS NOT NULL GROUP BY 1, 2
 )"""
+
+_CAPACITY_CTE = """capacity AS (
+  SELECT program_id, occupancy_date, CAST(sum(capacity_actual) AS BIGINT) AS capacity_actual
+  FROM records WHERE capacity_actual IS NOT NULL GROUP BY 1, 2
+)"""
+
+PROGRAM_CAPACITY_CHANGES_SQL = _with(_RECORDS_CTE, _CAPACITY_CTE) + """SELECT c.program_id, c.occupancy_date,
+  p.occupancy_date AS previous_date, p.capacity_actual AS previous_capacity, c.capacity_actual,
+  c.capacity_actual - p.capacity_actual AS change
+FROM capacity c ASOF JOIN capacity p ON c.program_id = p.program_id AND c.occupancy_date > p.occupancy_date
+WHERE c.capacity_actual <> p.capacity_actual"""
+
+_HISTORY_NAMES = (
+    "organization_id", "organization_name", "shelter_id", "shelter_group", "location_id",
+    "location_name", "location_address", "location_postal_code", "location_city",
+    "location_province", "program_name", "sector", "program_model", "overnight_service_type", "program_area",
+)
+
+PROGRAM_HISTORY_SQL = _with(_RECORDS_CTE) + f"""SELECT program_id, occupancy_date AS valid_from,
+  CAST(lead(occupancy_date) OVER (PARTITION BY program_id ORDER BY occupancy_date) - 1 AS DATE) AS valid_to,
+  {", ".join(_HISTORY_NAMES)}
+FROM (
+  SELECT n.*, row_number() OVER w = 1
+    OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _HISTORY_NAMES)} AS starts
+  FROM (
+    SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY program_id, occupancy_date ORDER BY x_id DESC) = 1
+  ) n WINDOW w AS (PARTITION BY program_id ORDER BY occupancy_date)
+) WHERE starts"""
+
+EXPECTED_VACANCIES_SQL = _with(_RECORDS_CTE, _CAPACITY_CTE, RANKED_CTE) + """, forecasts AS (
+  SELECT TRY_CAST(split_part(pkey, '-', 4) AS BIGINT) AS program_id, occupancy_date, pred_time_dt, pred_occupied
+  FROM ranked
+  WHERE len(string_split(pkey, '-')) = 9 AND regexp_full_match(split_part(pkey, '-', 4), '[0-9]+')
+    AND pred_occupied IS NOT NULL AND occupancy_date > (SELECT max(occupancy_date) FROM records)
+),
+newest AS (
+  SELECT * FROM forecasts
+  QUALIFY rank() OVER (PARTITION BY program_id, occupancy_date ORDER BY pred_time_dt DESC NULLS LAST) = 1
+),
+latest AS (
+  SELECT * FROM capacity QUALIFY row_number() OVER (PARTITION BY program_id ORDER BY occupancy_date DESC) = 1
+)
+SELECT n.program_id, n.occupancy_date, n.pred_time_dt, avg(n.pred_occupied) AS expected_occupied,
+  l.capacity_actual, l.capacity_actual - avg(n.pred_occupied) AS expected_free
+FROM newest n LEFT JOIN latest l ON n.program_id = l.program_id
+GROUP BY n.program_id, n.occupancy_date, n.pred_time_dt, l.capacity_actual"""
+
+SECTOR_OCCUPANCY_WEEKLY_SQL = _with(_RECORDS_CTE) + """, weekly AS (
+  SELECT CAST(date_trunc('week', occupancy_date) AS DATE) AS week_start, lower(trim(sector)) AS sector,
+    CAST(count(DISTINCT occupancy_date) AS BIGINT) AS nights,
+    CAST(sum(capacity_actual) AS BIGINT) AS capacity_actual, CAST(sum(occupied) AS BIGINT) AS occupied
+  FROM records WHERE capacity_actual IS NOT NULL AND occupied IS NOT NULL GROUP BY 1, 2
+),
+rates AS (
+  SELECT *, CASE WHEN capacity_actual <> 0 THEN 100.0 * CAST(occupied AS DOUBLE) / capacity_actual END AS occupancy_pct
+  FROM weekly
+)
+SELECT r.*, r.occupancy_pct - b.occupancy_pct AS change_points
+FROM rates r LEFT JOIN rates b ON b.week_start = r.week_start - 7 AND b.sector IS NOT DISTINCT FROM r.sector"""
+
+SECTOR_WEATHER_CORRELATION_SQL = _with(_RECORDS_CTE, STATION_CTE) + f""", daily AS (
+  SELECT * FROM ({DAILY_SECTOR_OCCUPANCY_SQL}) WHERE occupancy_pct IS NOT NULL
+),
+pairs AS (
+  SELECT d.sector, d.occupied, s.temp_min, s.temp_max, s.temp_avg
+  FROM daily d JOIN station s ON d.occupancy_date = s.date
+  WHERE s.temp_min <> 9999.9 AND s.temp_max <> 9999.9 AND s.temp_avg <> 9999.9
+)
+SELECT sector, CAST(count(*) AS BIGINT) AS pairs,
+  {", ".join(
+      f"CASE WHEN min(occupied) < max(occupied) AND min({c}) < max({c}) THEN corr(occupied, {c}) END AS corr_{c}"
+      for c in ("temp_min", "temp_max", "temp_avg")
+  )}
+FROM pairs GROUP BY 1"""
+
+FORECAST_VS_ACTUAL_LATEST_SQL = _with(*_FLAGGED, RANKED_CTE) + """, actuals AS (
+  SELECT pkey, occupancy_date, CAST(max(occupied) AS BIGINT) AS actual_occupied
+  FROM flagged WHERE pkey IS NOT NULL AND occupied IS NOT NULL GROUP BY 1, 2
+),
+newest AS (SELECT * FROM ranked WHERE pred_rank = 1)
+SELECT n.pkey, n.occupancy_date, n.pred_time_dt, n.model_name, n.horizon_day, n.pred_occupied, n.pred_lower_80,
+  n.pred_upper_80, a.actual_occupied, n.pred_occupied - a.actual_occupied AS error,
+  CASE WHEN n.pred_lower_80 IS NOT NULL AND n.pred_upper_80 IS NOT NULL
+    THEN a.actual_occupied BETWEEN n.pred_lower_80 AND n.pred_upper_80 END AS in_band
+FROM newest n LEFT JOIN actuals a ON n.pkey = a.pkey AND n.occupancy_date = a.occupancy_date
+UNION ALL
+SELECT a.pkey, a.occupancy_date, r.pred_time_dt, NULL, NULL, NULL, NULL, NULL, a.actual_occupied, NULL, NULL
+FROM actuals a JOIN (SELECT DISTINCT pkey, pred_time_dt FROM newest) r ON a.pkey = r.pkey
+WHERE a.occupancy_date > CAST(r.pred_time_dt AS DATE)
+  AND NOT EXISTS (SELECT 1 FROM newest n WHERE n.pkey = a.pkey AND n.occupancy_date = a.occupancy_date)"""
+
+FORECAST_FEATURE_HISTORY_SQL = _with(*_INTEGRATED) + """, chosen AS (
+  SELECT * FROM integrated WHERE pkey IN (SELECT pkey FROM integrated WHERE model_cohort_adj = 1)
+),
+nights AS (SELECT pkey, occupancy_date, max(occupied) AS occupied FROM chosen GROUP BY 1, 2),
+known AS (
+  SELECT n.pkey, n.occupancy_date, round(avg(c.capacity_actual)) AS avg_capacity_actual_l7d,
+    round(avg(c.occupied)) AS avg_occupied_l7d, round(avg(c.occupancy_rate)) AS avg_occupancy_rate_l7d
+  FROM nights n JOIN chosen c
+    ON c.pkey = n.pkey AND c.occupancy_date BETWEEN n.occupancy_date - 7 AND n.occupancy_date
+  GROUP BY 1, 2
+)
+SELECT k.pkey, o.occupancy_date, CAST(o.occupancy_date - k.occupancy_date AS BIGINT) AS horizon_day,
+  k.avg_capacity_actual_l7d, k.avg_occupied_l7d, k.avg_occupancy_rate_l7d, CAST(o.occupied AS BIGINT) AS occupied
+FROM known k JOIN nights o
+  ON o.pkey = k.pkey AND o.occupancy_date BETWEEN k.occupancy_date + 1 AND k.occupancy_date + 5
+WHERE o.occupied IS NOT NULL"""

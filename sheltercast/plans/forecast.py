@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheltercast.operators.trailing import trailing_averages as _trailing
@@ -117,3 +117,45 @@ def stale_cohort_keys(history: DataFrame, max_days_behind: int = 7) -> DataFrame
         )
         .where(F.col("days_behind") > max_days_behind)
     )
+
+
+def forecast_feature_history(
+    integrated: DataFrame, horizon: int = 5, lookback_days: int = 7
+) -> DataFrame:
+    """What was known on every past night beside what each of the next nights brought.
+
+    One row per cohort key, night B it reported and ``horizon_day`` h with an occupied
+    count on B + h.  The averages are those of ``trailing_averages`` were B the key's
+    latest night.  Rows are summed per (key, night) first, so one window over at most one
+    row per night gives both the averages and the outcomes.
+    """
+    measures = dict(TRAILING_SOURCES)
+    sums = [F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in measures]
+    counts = [F.count(c).alias(f"__n_{c}") for c in measures]
+    daily = (
+        integrated.where(F.col("pkey").isNotNull())
+        .groupBy("pkey", "occupancy_date")
+        .agg(*sums, *counts, F.max("occupied").alias("__occupied"), F.max("model_cohort_adj").alias("__cohort"))
+        .withColumn("__day", F.unix_date("occupancy_date"))
+    )
+    key = Window.partitionBy("pkey")
+    nights = key.orderBy("__day")
+    before = nights.rangeBetween(-lookback_days, 0)
+    means = []
+    for c, name in measures.items():
+        n = F.sum(f"__n_{c}").over(before)
+        means.append(F.when(n > 0, F.round(F.sum(f"__s_{c}").over(before) / n, 0)).alias(name))
+    outcomes = F.array(*[
+        F.struct(F.lit(h).cast("long").alias("horizon_day"), F.max("__occupied").over(nights.rangeBetween(h, h)).alias("occupied"))
+        for h in range(1, horizon + 1)
+    ])
+    return (
+        daily.select("pkey", "occupancy_date", *means, outcomes.alias("__next"), F.max("__cohort").over(key).alias("__cohort"))
+        .where(F.col("__cohort") == 1)
+        .withColumn("__next", F.explode("__next"))
+        .where(F.col("__next.occupied").isNotNull())
+        .select(
+            "pkey", F.date_add("occupancy_date", F.col("__next.horizon_day").cast("int")).alias("occupancy_date"),
+            "__next.horizon_day", *measures.values(), F.col("__next.occupied").cast("long").alias("occupied"),
+        )
+    )

@@ -4,9 +4,10 @@ Examples pair a key's state at an anchor night (rounded trailing means of
 capacity, occupancy, rate and mean temperature over the eight dates ending at
 the anchor) with its reported occupancy ``h`` nights later, for h = 1..horizon.
 Pairs come from an equi-join of each (key, night) with the same key's night
-h days later, so no pairs are enumerated beyond the horizon.  The model is
-checked on the latest anchors, held out of training, against the trailing
-mean of occupancy as a baseline; the held-out residual quantiles give the 80%
+h days later, so no pairs are enumerated beyond the horizon.  The model learns
+how far the target lies from the trailing mean of occupancy.  It is checked on
+the latest anchors against that mean as a baseline; training sees no night of
+the held-out span, neither as an anchor nor as a target; the held-out residual quantiles give the 80%
 band of the scored forecasts.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheltercast.plans.forecast import anchor_date
+from sheltercast.schemas import MISSING_TEMPERATURE
 
 MODEL_NAME = "sheltercast-gbt"
 NUMERIC_FEATURES = (
@@ -48,7 +50,7 @@ def daily_key_state(history: DataFrame, lookback_days: int = 7) -> DataFrame:
             F.max("occupied").cast("double").alias("occupied"),
             F.max("capacity_actual").cast("double").alias("capacity_actual"),
             F.max("occupancy_rate").alias("occupancy_rate"),
-            F.max("temp_avg").alias("temp_avg"),
+            F.max(F.when(F.col("temp_avg") != MISSING_TEMPERATURE, F.col("temp_avg"))).alias("temp_avg"),
             F.max("capacity_type_id").alias("capacity_type_id"),
             F.max("sector_id").alias("sector_id"),
         )
@@ -104,7 +106,7 @@ def _pipeline(seed: int, max_iter: int, max_depth: int) -> Pipeline:
         handleInvalid="keep",
     )
     gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed
+        featuresCol="features", labelCol="change", predictionCol="predicted_change", lossType="absolute", maxIter=max_iter, maxDepth=max_depth, seed=seed
     )
     return Pipeline(stages=[encoder, assembler, gbt])
 
@@ -120,6 +122,11 @@ def _prepare(df: DataFrame) -> DataFrame:
     )
 
 
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """``prepared`` rows with their predicted occupancy in ``prediction``."""
+    return model.transform(prepared).withColumn("prediction", F.col("avg_occupied_l7d") + F.col("predicted_change"))
+
+
 def train_forecaster(
     history: DataFrame,
     holdout_days: int = 28,
@@ -128,13 +135,13 @@ def train_forecaster(
     max_iter: int = 20,
     max_depth: int = 4,
 ):
-    """Fit on anchors before the held-out span; return (model, held-out report DataFrame)."""
+    """Fit on pairs that end before the held-out span; return (model, held-out report DataFrame)."""
     pairs = _prepare(training_pairs(history, horizon).where(F.col("avg_occupied_l7d").isNotNull()))
     cutoff = F.date_sub(history.agg(F.max("occupancy_date")).scalar(), holdout_days + horizon)
-    train = pairs.where(F.col("occupancy_date") < cutoff)
+    train = pairs.where(F.col("target_date") < cutoff).withColumn("change", F.col("label") - F.col("avg_occupied_l7d"))
     test = pairs.where(F.col("occupancy_date") >= cutoff)
     model = _pipeline(seed, max_iter, max_depth).fit(train)
-    scored = model.transform(test).withColumn("__res", F.col("label") - F.col("prediction"))
+    scored = predict(model, test).withColumn("__res", F.col("label") - F.col("prediction"))
     report = scored.agg(
         F.lit(MODEL_NAME).alias("model_name"),
         F.count(F.lit(1)).alias("test_pairs"),
@@ -170,7 +177,7 @@ def score_features(
         .transform(lambda d: _target_parts(d, "occupancy_date"))
         .transform(_prepare)
     )
-    scored = model.transform(rows)
+    scored = predict(model, rows)
     stamp = run_time.strftime("%Y-%m-%d %I:%M %p")
     return scored.select(
         "pkey",
@@ -182,3 +189,16 @@ def score_features(
         F.lit(MODEL_NAME).alias("model_name"),
         F.col("horizon_day").cast("long").alias("horizon_day"),
     )
+
+
+def add_run(rows: DataFrame, log: str, run_time: dt.datetime) -> DataFrame:
+    """Write one run's forecasts to the folder ``log`` and return the log.
+
+    Every write has a folder of its own and no file is replaced; of several writes for one
+    run time the log has the newest.
+    """
+    written = dt.datetime.now(dt.timezone.utc).strftime("at-%Y%m%dT%H%M%S.%f")
+    rows.write.parquet(f"{log}/run={run_time:at-%Y%m%dT%H%M%S}/written={written}")
+    every = rows.sparkSession.read.parquet(log)
+    newest = every.groupBy("run").agg(F.max("written").alias("written"))
+    return every.join(newest, ["run", "written"], "left_semi").select(*rows.columns)

@@ -48,6 +48,21 @@ def category_dictionary(clean: DataFrame, columns: Sequence[str] = CATEGORY_COLU
     return spread_ids(assign_ids(values), columns).select(*DICTIONARY_COLUMNS)
 
 
+def extend_category_dictionary(
+    dictionary: DataFrame, extract: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
+) -> DataFrame:
+    """``dictionary`` with the values of ``extract`` that it lacks; ids once given stay.
+
+    New ids go on from the highest id of their column, in code-point order with null last.
+    """
+    known = dictionary.select(F.col("name").alias("__name"), F.col("value").alias("__value"))
+    values = stack_distinct_values(extract, columns)
+    new = values.join(known, (values["name"] == known["__name"]) & values["value"].eqNullSafe(known["__value"]), "left_anti")
+    highest = dictionary.groupBy("name").agg(F.max("id").alias("__highest"))
+    numbered = assign_ids(new).join(highest, "name", "left").withColumn("id", F.col("id") + F.coalesce("__highest", F.lit(0)))
+    return dictionary.unionByName(spread_ids(numbered, columns).select(*DICTIONARY_COLUMNS))
+
+
 def encode_entities(
     clean: DataFrame, dictionary: DataFrame, scoped: bool = False, broadcast: bool | None = None
 ) -> DataFrame:

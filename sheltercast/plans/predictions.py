@@ -61,6 +61,36 @@ def prediction_accuracy(ranked: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
+def forecast_vs_actual_latest(latest: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each key's newest predictions beside what was reported, then reported nights nobody forecast.
+
+    The actual of a (pkey, night) is its largest reported occupied count.  Nights after a
+    key's newest run that the run has no row for carry only the key, night, run time and
+    actual, so a model that stopped shows.
+    """
+    actuals = (
+        keyed.where(F.col("pkey").isNotNull())
+        .groupBy("pkey", "occupancy_date")
+        .agg(F.max("occupied").cast("long").alias("actual_occupied"))
+        .where(F.col("actual_occupied").isNotNull())
+    )
+    actual = F.col("actual_occupied")
+    bounds = F.col("pred_lower_80").isNotNull() & F.col("pred_upper_80").isNotNull()
+    forecast = latest.join(actuals, ["pkey", "occupancy_date"], "left").select(
+        "pkey", "occupancy_date", "pred_time_dt", "model_name", "horizon_day",
+        "pred_occupied", "pred_lower_80", "pred_upper_80", "actual_occupied",
+        (F.col("pred_occupied") - actual).alias("error"),
+        F.when(bounds, actual.between(F.col("pred_lower_80"), F.col("pred_upper_80"))).alias("in_band"),
+    )
+    runs = latest.groupBy("pkey").agg(F.max("pred_time_dt").alias("pred_time_dt"))
+    missed = (
+        actuals.join(runs, "pkey")
+        .where(F.col("occupancy_date") > F.to_date("pred_time_dt"))
+        .join(latest.select("pkey", "occupancy_date"), ["pkey", "occupancy_date"], "left_anti")
+    )
+    return forecast.unionByName(missed, allowMissingColumns=True)
+
+
 def prediction_time_check(log: DataFrame) -> DataFrame:
     """Every distinct run-time spelling, what it parses to, whether it parses, and its rows."""
     spellings = log.groupBy("pred_time").agg(F.count(F.lit(1)).cast("long").alias("rows"))

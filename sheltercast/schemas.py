@@ -182,6 +182,8 @@ FLAGGED_COLUMNS = (
 )
 
 TEMPERATURE_COLUMNS = ("temp_min", "temp_max", "temp_avg")
+# Stands for a missing temperature in the weather extracts.
+MISSING_TEMPERATURE = 9999.9
 
 WEATHER_INTEGRATED_COLUMNS = FLAGGED_COLUMNS + TEMPERATURE_COLUMNS
 

@@ -44,6 +44,12 @@ CASES = {
     "occupancy_quality_report": (jobs.occupancy_quality_report, q.OCCUPANCY_QUALITY_REPORT_SQL),
     "weather_conflicts": (jobs.weather_conflicts, q.WEATHER_CONFLICTS_SQL),
     "build_all_layers": (jobs.build_all_layers, q.BUILD_ALL_LAYERS_SQL),
+    "program_capacity_changes": (jobs.program_capacity_changes, q.PROGRAM_CAPACITY_CHANGES_SQL),
+    "program_history": (jobs.program_history, q.PROGRAM_HISTORY_SQL),
+    "expected_vacancies": (jobs.expected_vacancies, q.EXPECTED_VACANCIES_SQL),
+    "sector_occupancy_weekly": (jobs.sector_occupancy_weekly, q.SECTOR_OCCUPANCY_WEEKLY_SQL),
+    "sector_weather_correlation": (jobs.sector_weather_correlation, q.SECTOR_WEATHER_CORRELATION_SQL),
+    "forecast_vs_actual_latest": (jobs.forecast_vs_actual_latest, q.FORECAST_VS_ACTUAL_LATEST_SQL),
     "clean_occupancy_stream": (jobs.clean_occupancy_stream, q.CLEAN_OCCUPANCY_SQL),
     "station_weather_stream": (jobs.station_weather_stream, q.STATION_WEATHER_SQL),
     "program_coverage_stream": (jobs.program_coverage_stream, q.PROGRAM_COVERAGE_SQL),
@@ -113,6 +119,16 @@ def test_job_matches_sql_on_irregular_tables(spark, irregular, name):
     _check(spark, irregular, name)
 
 
-@pytest.mark.parametrize("name", ["build_all_layers", "prediction_accuracy"])
+@pytest.mark.parametrize("name", ["build_all_layers", "prediction_accuracy", "expected_vacancies"])
 def test_job_matches_sql_on_smallest_tables(spark, data_dir, name):
     _check(spark, f"{data_dir}/sf0.001", name)
+
+
+def test_feature_history_matches_sql(spark, irregular):
+    """A mean rate within floating-point error of a half may round either way."""
+    got = _rows(jobs.forecast_feature_history(spark, irregular).collect())
+    expected = _rows(duck(irregular).execute(q.FORECAST_FEATURE_HISTORY_SQL).fetchall())
+    assert _same([r[:5] + r[6:] for r in got], [r[:5] + r[6:] for r in expected])
+    rates = [(a[5], b[5]) for a, b in zip(got, expected) if a[5] != b[5]]
+    assert all(abs(a - b) == 1 for a, b in rates)
+    assert len(rates) < len(got) / 100
