@@ -1,23 +1,25 @@
 """Text scores from an interpolated n-gram model of the corpus.
 
 The model mixes maximum-likelihood estimates by deleted interpolation.  A word's
-probability mixes its share of the training tokens with how it is spelled; spelling
-mixes byte n-grams of orders 1 to 4, with weights for each bucket of context
-frequencies.  All weights are learned by expectation-maximisation on counts from
-which the event that is predicted has been held out.
+probability mixes how often it follows the two words before it, how often it follows
+the last of them, its share of the training tokens, and how it is spelled.  Spelling
+mixes byte n-grams of orders 1 to 4.  Words that training lacks are one event, which gets
+what spelling leaves over; how likely it is depends on the words before.  The weights depend on how often the context was seen; they are learned by
+expectation-maximisation on counts from which the event that is predicted has been held
+out.
 
 The spelling model knows 63 frequent bytes and one symbol for all others, so it has at
-most 64^4 n-grams and fits in every task.  Word counts have no bound; they stay
-distributed and meet the documents' words in a join.
+most 64^4 n-grams and fits in every task.  Counts of words, pairs and triples have no
+bound; they stay distributed and meet the documents' triples in a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ _LOWER[65:91] += 32
 
 
 def batch_words(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Different words of some texts at a time, each text's end a word without letters.
+    """Words of some texts at a time in their order, each text's end a word without letters.
 
-    Yields (first text, words' hashes, their bytes, where those begin, and for every pair
-    of word and text: word, text, occurrences; sorted by word).
+    Yields (first text, the texts' bytes, and for every word: text, hash, start, stop).
+    The hash of an end is 0.
     """
     begin = 0
     while begin < len(offsets) - 1:
@@ -56,31 +58,72 @@ def batch_words(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndar
         hashes = np.concatenate((piece_hashes(part, starts, stops) if len(part) else np.zeros(0, np.uint64), np.zeros(n, np.uint64)))
         starts, stops = (np.concatenate((x, np.zeros(n, np.int64))) for x in (starts, stops))
         text = np.concatenate((text, np.arange(n)))
-        words, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-        pair, times = np.unique(same * n + text, return_counts=True)
-        sizes = (stops - starts)[first]
-        yield begin, words.view(np.int64), part[spread(starts[first], sizes)], np.concatenate(([0], np.cumsum(sizes))), pair // n, pair % n, times
+        order = np.argsort(text, kind="stable")
+        yield begin, part, text[order], hashes[order], starts[order], stops[order]
         begin = end
 
 
+def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes."""
+    h = (a ^ (a >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + b
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def word_grams(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every word of some whole texts: the word before, their pair, the pair before and the triple.
+
+    Before a text's first word stands an end.  No pair stands before it, so the triple
+    takes that place: it equals no pair.
+    """
+    before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))[: len(words)]
+    pair = joined(before, words)
+    context = np.concatenate((np.zeros(1, np.uint64), pair[:-1]))[: len(words)]
+    first = before == 0
+    triple = joined(np.where(first, np.uint64(0), context), words)
+    return before, pair, np.where(first, triple, context), triple
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trains = integers(batch.column("trains"))
-        for begin, words, letters, ends, word, text, times in batch_words(*text_buffer(batch.column("text"))):
-            count = np.bincount(word, times * trains[begin + text], minlength=len(words)).astype(np.int64)
+        for begin, part, text, hashes, starts, stops in batch_words(*text_buffer(batch.column("text"))):
+            words, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+            sizes = (stops - starts)[first]
+            letters, ends = part[spread(starts[first], sizes)], np.concatenate(([0], np.cumsum(sizes)))
+            count = np.bincount(same, trains[begin + text], minlength=len(words)).astype(np.int64)
             spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
-            yield pa.RecordBatch.from_arrays([pa.array(words), spelled.cast(pa.binary()), pa.array(count)], names=["word", "spelled", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), spelled.cast(pa.binary()), pa.array(count)], names=["word", "spelled", "n"])
+
+
+def _counted(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Different pairs (order 2) or triples (3): key, context, the key without its oldest word, and occurrences in training."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trains = integers(batch.column("trains"))
+            for begin, _, text, words, _, _ in batch_words(*text_buffer(batch.column("text"))):
+                before, pair, context, triple = word_grams(words)
+                key, context, rest = (pair, before, words) if order == 2 else (triple, context, pair)
+                keys, first, same = np.unique(key, return_index=True, return_inverse=True)
+                count = np.bincount(same, trains[begin + text], minlength=len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, context[first], rest[first], count)], names=["gram", "before", "rest", "n"])
+
+    return counted
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Triples of every text and how often it has them."""
     for batch in batches:
         ids = integers(batch.column("id"))
-        for begin, words, _, _, word, text, times in batch_words(*text_buffer(batch.column("text"))):
-            ends = np.searchsorted(word, np.arange(len(words) + 1)).astype(np.int32)
-            docs, counts = pa.array(ids[begin + text]), pa.array(times.astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words), pa.ListArray.from_arrays(ends, docs), pa.ListArray.from_arrays(ends, counts)], names=["word", "docs", "times"]
-            )
+        for begin, _, text, words, _, _ in batch_words(*text_buffer(batch.column("text"))):
+            triple = word_grams(words)[-1]
+            order = np.lexsort((triple, text))
+            text, triple = text[order], triple[order]
+            first = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (triple[1:] != triple[:-1]))))
+            times = np.diff(np.append(first, len(text))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(triple[first].view(np.int64)), pa.array(ids[begin + text[first]]), pa.array(times)], names=["gram", "id", "times"])
 
 
 def mixture(parts: np.ndarray, weights: np.ndarray, bucket: np.ndarray, buckets: int) -> np.ndarray:
@@ -201,7 +244,7 @@ def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 
 
 def _partial_sums(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents' sums over the words that meet in this task, as one row of lists for each group of documents."""
+    """Documents' sums over the triples that meet in this task, as one row of lists for each group of documents."""
 
     def out(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         docs, *sums = _summed(rows)
@@ -218,10 +261,8 @@ def _partial_sums(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes = integers(pc.list_value_length(batch.column("docs")))
-            ids, times = integers(batch.column("docs").flatten()), integers(batch.column("times").flatten()).astype(float)
-            known, base, score = (np.repeat(integers(batch.column(c)).astype(float), sizes) for c in ("known", "base", "score"))
-            rows.append((ids, times, times * known, times * base, times * score))
+            ids, times, known, base, score = (integers(batch.column(c)) for c in ("id", "times", "known", "base", "score"))
+            rows.append((ids, times.astype(float), times * known, times * base, times * score))
             waiting += len(ids)
             if waiting > HELD:
                 yield out(rows)
@@ -245,6 +286,32 @@ def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["id", *SUMS])
 
 
+def _bucket(seen: Column) -> Column:
+    return F.least(F.floor(F.log2(F.greatest(seen, F.lit(0)) + 1)), F.lit(BUCKETS - 1)).cast("int")
+
+
+def interpolated(grams: DataFrame) -> DataFrame:
+    """``grams`` with log probabilities ``score`` and ``held``, the latter as if one occurrence had not been seen.
+
+    Mixes the share of the n-gram (seen ``n`` times) in its context (seen ``context``
+    times) with the log probabilities ``low`` and ``low_held`` of the next shorter one.
+    """
+    n, context = F.col("n"), F.col("context")
+    # own share against the shorter n-gram's probability, one occurrence held out: a few thousand steps a bucket
+    ratio = F.when(n > 1, F.round((F.col("low_held") - F.log10((n - 1) / (context - 1))) * 20) / 20)
+    steps = grams.where("n > 0").groupBy(_bucket(context - 1).alias("bucket"), F.greatest(F.least(ratio, F.lit(60.0)), F.lit(-60.0)).alias("r"))
+    steps = steps.agg(F.sum("n").alias("n")).collect()
+    parts = np.array([(0.0, 1.0) if s["r"] is None else (1.0, 10.0 ** s["r"]) for s in steps]).reshape(-1, 2)
+    weights = mixture(parts, np.array([float(s["n"]) for s in steps]), np.array([s["bucket"] for s in steps], int), BUCKETS)
+
+    def mixed(n: Column, context: Column, low: Column) -> Column:
+        own, rest = (F.get(F.array(*[F.lit(float(w)) for w in weights[:, k]]), _bucket(context)) for k in (0, 1))
+        both = F.log10(own * n / context + rest * F.pow(F.lit(10.0), low))
+        return F.when(context <= 0, low).when(n > 0, both).otherwise(F.log10(rest) + low)
+
+    return grams.withColumns({"score": mixed(n, context, F.col("low")), "held": mixed(n - 1, context - 1, F.col("low_held"))})
+
+
 def held_out(id_column: Column, folds: int = 5, fold: int = 1) -> Column:
     """Whether a document takes no part in training: the checksum of its id falls into ``fold``."""
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
@@ -273,27 +340,30 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = spelling.log10(*text_buffer_bytes(batch.column("spelled")))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(score)], names=["word", "n", "spelling"])
-
-    spelled = stored(words.mapInArrow(spell, "word long, n long, spelling double"))
-    # how often a word was seen when one occurrence is held out, against its spelling: a few thousand steps
-    ratio = F.when(F.col("n") > 1, F.round((F.col("spelling") - F.log10((F.col("n") - 1) / F.lit(float(max(tokens - 1, 1))))) * 20) / 20)
-    steps = spelled.where("n > 0").groupBy(F.greatest(F.least(ratio, F.lit(60.0)), F.lit(-60.0)).alias("r")).agg(F.sum("n").alias("n")).collect()
-    parts = np.array([(0.0, 1.0) if s["r"] is None else (1.0, 10.0 ** s["r"]) for s in steps]).reshape(-1, 2)
-    share = mixture(parts, np.array([float(s["n"]) for s in steps]), np.zeros(len(steps), int), 1)[0]
-    frequency = F.col("n") / F.lit(float(max(tokens, 1)))
-    spelled_share = F.pow(F.lit(10.0), "spelling")
-    left = max(1 - (spelled.where("n > 0").agg(F.sum(spelled_share)).first()[0] or 0.0), 1e-6)
-    scored = spelled.select(
-        "word",
-        (F.col("n") > 0).cast("int").alias("known"),
-        F.log10((F.col("n") + 0.5) / F.lit(tokens + 0.5 * (kinds + 1))).alias("base"),
-        F.log10(F.lit(float(share[0])) * frequency + F.lit(float(share[1])) * F.when(F.col("n") > 0, spelled_share).otherwise(left)).alias("score"),
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(score)], names=["gram", "n", "low"])
+
+    spelled = stored(words.mapInArrow(spell, "gram long, n long, low double"))
+    left = max(1 - (spelled.where("n > 0").agg(F.sum(F.pow(F.lit(10.0), "low"))).first()[0] or 0.0), 1e-6)
+    spelled = spelled.withColumn("low", F.when(F.col("n") > 0, F.col("low")).otherwise(math.log10(left)))
+    shorter = interpolated(spelled.withColumns({"context": F.lit(int(tokens)), "low_held": F.col("low"), "n_word": F.col("n")}))
+    for order in (2, 3):
+        # a context is followed by a word or an end, so it was seen as often as it was counted itself
+        contexts = shorter.select(F.col("gram").alias("before"), F.col("n").alias("context"))
+        rests = shorter.select(F.col("gram").alias("rest"), "n_word", F.col("score").alias("low"), F.col("held").alias("low_held"))
+        grams = texts.mapInArrow(_counted(order), "gram long, before long, rest long, n long")
+        grams = grams.groupBy("gram").agg(F.first("before").alias("before"), F.first("rest").alias("rest"), F.sum("n").alias("n"))
+        grams = grams.join(rests, "rest").join(contexts, "before", "left")
+        shorter = interpolated(stored(grams.select("gram", "n", F.coalesce("context", F.lit(0)).alias("context"), "n_word", "low", "low_held")))
+    scored = shorter.select(
+        "gram",
+        (F.col("n_word") > 0).cast("int").alias("known"),
+        F.log10((F.col("n_word") + 0.5) / F.lit(tokens + 0.5 * (kinds + 1))).alias("base"),
+        "score",
     )
-    met = texts.mapInArrow(_occurrences, "word long, docs array<long>, times array<int>").join(scored, "word")
+    met = texts.mapInArrow(_occurrences, "gram long, id long, times int").join(scored, "gram")
     groups = docs.count() // GROUP + 1
     lists = ", ".join(f"{c} array<double>" for c in SUMS)
-    parts = met.select("docs", "times", "known", "base", "score").mapInArrow(_partial_sums(groups), f"group long, id array<long>, {lists}")
+    parts = met.select("id", "times", "known", "base", "score").mapInArrow(_partial_sums(groups), f"group long, id array<long>, {lists}")
     sums = parts.repartition("group").mapInArrow(_whole_sums, "id long, n_tokens long, n_known long, base_score double, score double")
     own = F.when(F.col("id") != NO_ID, F.col("id"))
     return sums.select(

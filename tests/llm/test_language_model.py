@@ -62,6 +62,20 @@ def test_probabilities_add_up():
     assert abs(first.sum() + nothing - 1) < 1e-6
 
 
+def test_order_of_words_counts(spark):
+    r = random.Random(5)
+    names, verbs = ["stone", "river", "tree", "house", "cloud"], ["falls", "rises", "turns", "stays"]
+    line = lambda: " ".join(f"the {r.choice(names)} {r.choice(verbs)} and" for _ in range(12))
+    rows = [(i, line()) for i in range(300)]
+    new = [i for i in range(1000, 1100) if held_out(i)][:2]
+    words = line().split()
+    mixed = r.sample(words, len(words))
+    rows += zip(new, [" ".join(words), " ".join(mixed)])
+    got = {x.doc_id: x for x in score_texts(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)).collect()}
+    ordered, shuffled = (got[i] for i in new)
+    assert math.isclose(ordered.base_score, shuffled.base_score) and ordered.score > shuffled.score + 10
+
+
 def test_empty_and_repeated(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).collect() == []
     twice = spark.createDataFrame([(None, "a b", "x", 1), (None, "c", "x", 1)], SCHEMA)
