@@ -1,9 +1,9 @@
 """Rules that tell running text from junk by its distributions.
 
 A document's shares of character classes and of common words are compared with those
-of its language by Jensen-Shannon distance.  The language references are the shares
-over all documents of that language that pass the plain rules, so they follow the
-corpus.  Everything is built from Spark's own functions.
+of its language by Jensen-Shannon distance.  The language references are the mean shares
+of all different texts of that language that pass the plain rules, so they follow the
+corpus and neither junk nor copies move them.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheltercast.llm.common import WORD
+from sheltercast.llm.common import WORD, stored
 
 #: Characters of running text; all other classes are counted in what is left without them.
 PLAIN = r"[\p{Ll}\p{Lo}\p{M}\s]+"
@@ -131,15 +131,6 @@ def judge_quality(
     )
     text, group = F.col("__text"), F.col("__language")
     marked = F.regexp_replace(text, F.lit(PLAIN), F.lit(""))
-    characters = let(marked, lambda m: character_shares(text, m))
-    references = _references(rows.where(F.length(text) >= 6 * least_words), characters, common_word_shares(text, group))
-
-    def distance(own: Column, name: str) -> Column:
-        reference = F.when(F.lit(False), own)
-        for language, means in references.items():
-            reference = reference.when(group == language, F.array(*map(F.lit, means[name])))
-        return F.coalesce(jensen_shannon(own, reference), F.lit(0.0))
-
     facts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.expr(REPEATED_WORDS).alias("repeated"),
@@ -147,33 +138,46 @@ def judge_quality(
         marked.alias("marked"),
     )
 
-    def verdict(f: Column) -> Column:
+    def measures(f: Column) -> Column:
         n_words = F.size(f["words"]).cast("long")
         short = n_words < least_words
-        near = F.struct(
-            (short | (f["repeated"] > most_repeated * n_words)).alias("failed"),
-            F.when(short, 0.0).otherwise(distance(character_shares(text, f["marked"]), "characters")).alias("characters"),
-            F.when(short | (group == "other"), 0.0).otherwise(distance(common_word_shares(text, group), "words")).alias("words"),
-        )
-        return let(near, lambda d: F.struct(
+        return F.struct(
             n_words.alias("n_words"),
             F.length(F.array_join(f["words"], "")).cast("long").alias("word_chars"),
             _matched(f["marked"], SYMBOLS).cast("long").alias("n_symbols"),
             (F.size(f["lines"]) - F.size(F.array_distinct(f["lines"]))).cast("long").alias("n_dup_lines"),
             f["repeated"].alias("n_repeat_words"),
-            d["failed"].alias("base_failed"),
-            d["characters"].alias("character_distance"),
-            d["words"].alias("word_distance"),
-            (~d["failed"] & (d["characters"] + d["words"] <= most_distant)).alias("kept"),
-        ))
+            (short | (f["repeated"] > most_repeated * n_words)).alias("base_failed"),
+            F.when(~short, character_shares(text, f["marked"])).alias("characters"),
+            F.when(~short, common_word_shares(text, group)).alias("words"),
+        )
+
+    # read twice: for the references, then for the verdicts
+    measured = stored(rows.select("row", "__language", F.xxhash64(text).alias("__tie"), let(facts, measures).alias("m")))
+    references = _references(measured.where(~F.col("m.base_failed")))
+
+    def distance(name: str) -> Column:
+        own = F.col(f"m.{name}")
+        reference = F.when(F.lit(False), own)
+        for language, means in references.items():
+            reference = reference.when(group == language, F.array(*map(F.lit, means[name])))
+        return F.coalesce(jensen_shannon(own, reference), F.lit(0.0))
 
-    return rows.select("row", let(facts, verdict).alias("quality"))
+    near = F.struct(distance("characters").alias("characters"), F.when(group == "other", 0.0).otherwise(distance("words")).alias("words"))
+    plain = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    quality = let(near, lambda d: F.struct(
+        *[F.col(f"m.{name}").alias(name) for name in plain],
+        d["characters"].alias("character_distance"),
+        d["words"].alias("word_distance"),
+        (~F.col("m.base_failed") & (d["characters"] + d["words"] <= most_distant)).alias("kept"),
+    ))
+    return measured.select("row", quality.alias("quality"))
 
 
-def _references(rows: DataFrame, characters: Column, words: Column) -> dict[str, dict[str, list[float]]]:
-    """Mean shares of each language group: at most one row per listed language and one for the others."""
+def _references(measured: DataFrame) -> dict[str, dict[str, list[float]]]:
+    """Mean shares over the different texts of each language group: at most one row per listed language and one for the others."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 2, "words": 9}
-    measured = rows.select("__language", F.explode(F.array(F.struct(characters.alias("characters"), words.alias("words")))).alias("m"))
-    means = [F.avg(F.col(f"m.{name}")[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
-    found = measured.groupBy("__language").agg(*means).collect()
+    texts = measured.groupBy("__language", "__tie").agg(*[F.first(f"m.{name}").alias(name) for name in sizes])
+    means = [F.avg(F.col(name)[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
+    found = texts.groupBy("__language").agg(*means).collect()
     return {r["__language"]: {name: [r[f"{name}{i}"] for i in range(size)] for name, size in sizes.items()} for r in found}

@@ -37,5 +37,18 @@ def test_measures_and_verdicts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(g.kept for g in got.values())
 
 
+def test_junk_and_copies_do_not_move_the_reference(spark):
+    r = random.Random(6)
+    some = "the of and to in that is with stone river walks slowly under green trees near old houses".split()
+    prose = [" ".join(r.choice(some) for _ in range(200)) for _ in range(40)]
+    # made up for the test: one page of repeated symbols, and one of symbols that never repeat
+    repeated = "#### $$$$ " * 300
+    varied = " ".join("".join(r.choice("#$%&*<>|=~^") for _ in range(6)) for _ in range(300))
+    for page in (repeated, varied):
+        docs = spark.createDataFrame([(i, t, "en", "q", 1) for i, t in enumerate(prose + [page] * 60)], SCHEMA)
+        kept = judge_quality(docs).where("quality.kept").select("row.doc_id").collect()
+        assert sorted(x.doc_id for x in kept) == list(range(40))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).where(F.col("quality.kept")).collect() == []
