@@ -26,7 +26,7 @@ from sheltercast.llm.components import connected_components
 
 BANDS = tuple(np.uint64(m) for m in (0x3FFFFF, 0x7FFFFC00000, 0xFFFFF80000000000))
 #: Fingerprints read for the upper levels of the trees (at most twice as many), the
-#: fingerprints a shard aims at, and the most shards of a band.
+#: fingerprints a shard aims at, and the most shards a band aims at; uneven splits make more.
 SAMPLE, SHARD, MOST_SHARDS = 20_000, 20_000, 1024
 #: A shard with more residents or visitors is compared block by block.
 BLOCK = 60_000
@@ -179,6 +179,7 @@ def print_links(nodes: DataFrame, most_bits: int) -> DataFrame:
     sample = nodes.where(part == 0).select("print").limit(2 * SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     shards = min(MOST_SHARDS, -(-count // SHARD))
     trees = [build(sample, band, max(len(sample) / max(shards, 1) * 1.5, 16)) for band in BANDS] if shards > 1 else [(0, 1)] * len(BANDS)
+    first = np.cumsum([0, *(n for _, n in trees)]).tolist()  # number of each band's first shard
 
     def routes(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         prints = integers(batch.column("print")).view(np.uint64)
@@ -192,7 +193,7 @@ def print_links(nodes: DataFrame, most_bits: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=["band", "shard", "homes", "guests"])
 
-    # at most MOST_SHARDS rows a band
+    # one row per shard
     found = nodes.mapInArrow(sizes, "band long, shard long, homes long, guests long").groupBy("band", "shard").sum("homes", "guests").collect()
     blocks = {(r[0], r[1]): (-(-r[2] // BLOCK) or 1, -(-r[3] // BLOCK)) for r in found}
 
@@ -209,7 +210,7 @@ def print_links(nodes: DataFrame, most_bits: int) -> DataFrame:
                         kept = lives | comes
                         if kept.any():
                             n = int(kept.sum())
-                            cell = ((k * MOST_SHARDS + shard) << 40) + (i << 20) + j
+                            cell = ((first[k] + shard) << 40) + (i << 20) + j
                             yield pa.RecordBatch.from_arrays(
                                 [pa.array(np.full(n, cell)), pa.array(np.full(n, k, np.int32)), pa.array(prints[kept].view(np.int64)), pa.array(lives[kept])],
                                 names=["cell", "band", "print", "home"],

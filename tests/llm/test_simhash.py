@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from sheltercast.llm import simhash
@@ -58,10 +59,24 @@ def test_groups_match_brute_force(spark):
     assert kept == sorted(set(label.values()))
 
 
-def test_sharded_search_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("most_shards, block", [(1024, 400), (8, 60_000)])
+def test_sharded_search_loses_no_link(spark, monkeypatch, most_shards, block):
+    monkeypatch.setattr(simhash, "MOST_SHARDS", most_shards)
+    shard_links = simhash._shard_links
+
+    def of_one_band(*args):
+        links = shard_links(*args)
+
+        def checked(table):
+            assert len(table.column("band").unique()) == 1
+            return links(table)
+
+        return checked
+
+    monkeypatch.setattr(simhash, "_shard_links", of_one_band)
     monkeypatch.setattr(simhash, "SHARD", 300)
     monkeypatch.setattr(simhash, "SAMPLE", 2000)
-    monkeypatch.setattr(simhash, "BLOCK", 400)
+    monkeypatch.setattr(simhash, "BLOCK", block)
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 2**64, 1500, dtype=np.uint64)
     flips = prints[rng.integers(0, 1500, 1500)]
