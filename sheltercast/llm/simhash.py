@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheltercast.llm.common import NO_ID, integers, stored
@@ -53,14 +53,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * total > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int) -> DataFrame:
+def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int, row: Column | None = None) -> DataFrame:
+    """``id``, ``row`` (zero if not given) and ``print`` of every document."""
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column("text")), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], names=["id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(prints.view(np.int64))], names=["id", "row", "print"])
 
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(hashed, "id long, print long")
+    number = F.lit(0).cast("long") if row is None else row
+    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), number.alias("row"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(hashed, "id long, row long, print long")
 
 
 def distance(a: np.ndarray, b: np.ndarray, band: np.uint64) -> np.ndarray:
@@ -220,6 +223,14 @@ def print_links(nodes: DataFrame, most_bits: int) -> DataFrame:
     return cells.groupBy("cell").applyInArrow(_shard_links(most_bits, reach), "u long, v long")
 
 
+def _linked(prints: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The group (``root``) of every different fingerprint, and each group's ``first``: its smallest id, then row."""
+    nodes = stored(prints.groupBy("print").agg(F.min(F.struct("id", "row")).alias("least")))
+    roots = connected_components(print_links(nodes.select("print"), most_bits))
+    placed = nodes.join(roots, nodes["print"] == roots["node"], "left").select("print", "least", F.coalesce("root", "print").alias("root"))
+    return placed, placed.groupBy("root").agg(F.min("least").alias("first"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4, most_bits: int = 4
 ) -> DataFrame:
@@ -234,11 +245,8 @@ def near_duplicate_groups(
     the same id; an empty table stays empty.
     """
     prints = stored(fingerprints(docs, id_column, text_column, shingle))
-    nodes = stored(prints.groupBy("print").agg(F.min("id").alias("least")))
-    roots = connected_components(print_links(nodes.select("print"), most_bits))
-    placed = nodes.join(roots, nodes["print"] == roots["node"], "left").select("print", "least", F.coalesce("root", "print").alias("root"))
-    groups = placed.groupBy("root").agg(F.min("least").alias("component"))
-    named = placed.join(groups, "root").select("print", "component")
+    placed, groups = _linked(prints, most_bits)
+    named = placed.join(groups, "root").select("print", F.col("first.id").alias("component"))
     return prints.join(named, "print").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
@@ -246,8 +254,15 @@ def near_duplicate_groups(
     )
 
 
-def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without near duplicates: of every group the document with the smallest id stays."""
-    groups = near_duplicate_groups(docs, id_column, **options)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__kept")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["__kept"]), "left_semi")
+def one_of_each_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4, most_bits: int = 4
+) -> DataFrame:
+    """``docs`` without near duplicates: of every group one row stays, the first with the smallest id.
+
+    Rows that repeat an id, or have none, are documents like any other.
+    """
+    # written once, so that every row keeps its number
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    prints = stored(fingerprints(rows, id_column, text_column, shingle, F.col("__row")))
+    _, groups = _linked(prints, most_bits)
+    return rows.join(groups.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(*docs.columns)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,5 +96,14 @@ def test_sharded_search_loses_no_link(spark, monkeypatch, most_shards, block):
     assert len(found) == len(set(label.tolist()))
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda k: " ".join(f"{k}word{i * k}" for i in range(40))
+    rows = [(7, text(1))] * 5 + [(None, text(1)), (None, text(2)), (None, text(2)), (None, text(3)), (4, text(3)), (9, text(3))]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).repartition(3)
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.text, r.doc_id) for r in kept.collect()) == Counter([(text(1), 7), (text(2), None), (text(3), 4)])
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
