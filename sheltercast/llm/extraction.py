@@ -2,7 +2,9 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides blocks by
 where they stand (menus, footers, adverts, forms), by the share of their text inside
-links and by length and stop-word density.  Blocks too short to tell then take the
+links and by length and stop-word density.  Class names are only a hint: long running
+text stays whatever they say, and a part that is mostly running text is judged as if it
+had none.  Blocks too short to tell then take the
 label of the nearest decided neighbour in the same part of the page.
 """
 
@@ -26,7 +28,7 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select|option|button|audio|video|canvas"
-#: Elements, and words in class, id or role, that hold what surrounds an article.
+#: Elements that hold what surrounds an article, and words in class, id or role that hint at it.
 AROUND = frozenset("nav footer aside form dialog menu".split())
 AROUND_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|adsense|banner|promo\w*|sponsor\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
@@ -44,15 +46,19 @@ TAG = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 MOST_LINKED, LEAST_WORDS, LEAST_STOP_WORDS = 0.35, 8, 0.15
+#: Words of running text in a block, and in a part of the page, that outweigh a hint.
+LONG_BLOCK, LONG_PART = 30, 50
+#: Where a part of the page with a hint begins, and the next such part around it.
+Hint = tuple | None
 
 
-def blocks(page: str) -> Iterator[tuple[str, float, bool, bool]]:
-    """(text, share in links, around the article, inside an article) of every block with text."""
+def blocks(page: str) -> Iterator[tuple[str, float, bool, bool, Hint]]:
+    """(text, share in links, around the article, inside an article, innermost part with a hint) of every block with text."""
     parts: list[str] = []
     linked = in_link = 0
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_: list[tuple[str, bool, bool, Hint]] = [("", False, False, None)]
 
-    def flush() -> tuple[str, float, bool, bool] | None:
+    def flush() -> tuple[str, float, bool, bool, Hint] | None:
         nonlocal linked
         raw = "".join(parts)
         text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
@@ -84,13 +90,14 @@ def blocks(page: str) -> Iterator[tuple[str, float, bool, bool]]:
                         del open_[depth:]
                         break
                 continue
-            _, around, article = open_[-1]
+            _, around, article, hint = open_[-1]
             if name in ("article", "main"):
-                around, article = False, True
+                around, article, hint = False, True, None
             names = " ".join(n.strip("\"'") for n in NAMES.findall(tag[4])) if tag[4] else ""
             around = around or name in AROUND or (name == "header" and not article)
-            around = around or (name not in ("html", "body", "article", "main") and bool(AROUND_NAMES.search(names)))
-            open_.append((name, around, article))
+            if name not in ("html", "body", "article", "main") and AROUND_NAMES.search(names):
+                hint = (tag.start(), hint)
+            open_.append((name, around, article, hint))
     parts.append(page[at:])
     block = flush()
     if block:
@@ -108,10 +115,38 @@ def judge(text: str, linked: float, around: bool) -> bool | None:
     return True if known >= LEAST_STOP_WORDS * len(words) else None
 
 
+def _asides(found: list[tuple[str, float, bool, bool, Hint]], labels: list[bool | None], sizes: list[int]) -> list[bool]:
+    """Whether each block stands around the article: by its elements, or by a hint that running text does not outweigh."""
+    around: dict[int, int | None] = {}
+    words: dict[int, list[int]] = {}  # all and running ones of each part
+    for (*_, hint), label, size in zip(found, labels, sizes):
+        if hint:
+            part = hint
+            while part and part[0] not in words:
+                words[part[0]], around[part[0]] = [0, 0], part[1] and part[1][0]
+                part = part[1]
+            words[hint[0]][0] += size
+            words[hint[0]][1] += size * (label is True)
+    for part in sorted(words, reverse=True):  # inner parts begin later
+        outer = around[part]
+        if outer is not None:
+            words[outer] = [a + b for a, b in zip(words[outer], words[part])]
+    aside: dict[int | None, bool] = {None: False}
+    for part in sorted(words):
+        whole, running = words[part]
+        aside[part] = aside[around[part]] or running < LONG_PART or 2 * running < whole
+    return [block[2] or aside[block[4] and block[4][0]] for block in found]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one line per block."""
     found = list(blocks(page or ""))
-    labels = [judge(text, linked, around) for text, linked, around, _ in found]
+    labels = [judge(text, linked, around) for text, linked, around, _, _ in found]
+    sizes = [len(text.split()) for text, *_ in found]
+    aside = _asides(found, labels, sizes)
+    for i, size in enumerate(sizes):
+        if aside[i] and not (labels[i] and size >= LONG_BLOCK):
+            labels[i] = False
     kept = []
     # the nearest decided block before and after in the same part of the page; what is
     # only inserted into an article says nothing about the text around it
@@ -122,10 +157,10 @@ def main_text(page: str | None) -> str:
         for i in order:
             article = found[i][3]
             out.append(last.get(article))
-            if labels[i] is not None and not (article and found[i][2]):
+            if labels[i] is not None and not (article and aside[i]):
                 last[article] = (i, labels[i])
     after.reverse()
-    for i, (text, _, _, article) in enumerate(found):
+    for i, (text, _, _, article, _) in enumerate(found):
         label = labels[i]
         if label is None:
             near = [(abs(i - n[0]), not n[1]) for n in (before[i], after[i]) if n]

@@ -21,6 +21,16 @@ def test_main_text():
     ]
 
 
+def test_class_names_do_not_drop_an_article():
+    line = "It was the first day of the year, and nobody was in the street when they came out of the houses."
+    text = f"<h1>A short title</h1><p>{line}</p><p>{line}</p><p>So.</p><p>{line}</p>"
+    want = ["A short title", line, line, "So.", line]
+    menu = '<div class="sidebar"><p>The best of the week is on the next page</p></div>'
+    assert main_text(f'<div class="content has-sidebar">{text}{menu}</div>').split("\n") == want
+    assert main_text(f'<article><div class="elementor-widget-container">{text}</div></article>').split("\n") == want
+    assert main_text(f'<div class="widget"><p>{line} {line}</p><a href="/">More</a></div>') == f"{line} {line}"
+
+
 def test_odd_pages(spark):
     rows = [None, "", "<p", "a < b", "<a '" * 2000, "<article><p>Os los.</article>", "&#x41;&nbsp;b"]
     df = spark.createDataFrame([(i, h, "x") for i, h in enumerate(rows)], "page_id long, html string, n_chars string")
