@@ -98,3 +98,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     from sheltercast.llm.language_model import score_texts
 
     return score_texts(documents(spark, folder))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with equal texts but for white space."""
+    from sheltercast.llm.exact import exact_duplicates
+
+    return exact_duplicates(documents(spark, folder))
