@@ -15,6 +15,7 @@ import re
 import sys
 import unicodedata
 from functools import cache
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -158,12 +159,23 @@ def _visible(data: np.ndarray) -> np.ndarray:
 
 
 def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every byte range, from one running sum over all bytes."""
+    """64-bit hash of every byte range.
+
+    Short ranges take theirs from one running sum over all bytes.  Such sums coincide for
+    some long patterned ranges, so these are hashed one by one.
+    """
     powers, inverse = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers, out=total[1:])
     h = (total[ends] - total[starts]) * inverse[starts]
-    return (h ^ (h >> np.uint64(32))) * _SPREAD + (ends - starts).astype(np.uint64)
+    h = (h ^ (h >> np.uint64(32))) * _SPREAD + (ends - starts).astype(np.uint64)
+    for i in np.flatnonzero(ends - starts > _LONG):
+        h[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return h
+
+
+#: Bytes of a long range.
+_LONG = 64
 
 
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)

@@ -50,7 +50,7 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document's text and whether it reads like its language."""
     from sheltercast.llm.quality import judge_quality
 
-    return judge_quality(documents(spark, folder)).select("row.doc_id", "quality.*")
+    return judge_quality(documents(spark, folder), keep=["doc_id"]).select("row.doc_id", "quality.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@ r"""Personal data in texts, and the terms that give it away.
 Addresses and numbers are found by patterns.  Beside them the corpus itself tells which
 terms disclose a protected entity: over all documents, a term's pointwise mutual
 information with the entity is set against the entity's own information content.  At 1
-the term implies the entity; terms at or above the threshold are marked where they
-stand near the entity, and are generalised with it.
+the term implies the entity; terms at or above the threshold are marked and generalised
+wherever they occur, in every text.
 
 Everything is built from Spark's own functions.
 """
@@ -26,7 +26,9 @@ PATTERNS = {
 }
 #: What a text without any match of the kind lacks.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
+TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
+#: Disclosing terms up to which they are sent to every task: a few MB.
+MOST_SENT = 100_000
 LABELS = {"email": "[email]", "ip": "[address]", "card": "[card]", "phone": "[phone]", "term": "[term]"}
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,found:string>"
@@ -84,31 +86,40 @@ def pattern_spans(text: str) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def _moved(spans: Column, by: Column) -> Column:
-    return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+def _terms(text: Column) -> Column:
+    """The different terms of ``text`` in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame, threshold: float, least_texts: int) -> DataFrame:
-    """Pairs (entity, term) whose disclosure reaches ``threshold``.
+def _context(text: str, span: Column, width: int) -> Column:
+    """Up to ``width`` characters on both sides of a span, without words that they would cut."""
+    from_, to = F.greatest(span["start"] - width, F.lit(0)), span["end"] + width
+    before = F.substring(text, from_ + 1, span["start"] - from_)
+    after = F.substring(text, span["end"] + 1, F.lit(width))
+    return F.concat_ws(
+        " ",
+        F.when(from_ > 0, F.regexp_replace(before, F.lit(r"^[\p{L}\p{N}]+"), F.lit(""))).otherwise(before),
+        F.when(to < F.length(text), F.regexp_replace(after, F.lit(r"[\p{L}\p{N}]++$"), F.lit(""))).otherwise(after),
+    )
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float, least_texts: int) -> DataFrame:
+    """Different terms that disclose some entity to ``threshold`` or more.
 
-    ``mentions`` has a row for every term near an entity in a text: entity, term, id, tie.
-    Counts are of different texts; a pair needs ``least_texts`` of them.
+    ``found`` has for every text a hash ``tie``, its ``entities`` and the ``pairs`` of
+    entity and term near it.  Every document counts, but a pair needs ``least_texts``
+    different texts.  Terms are counted before they meet the pairs.
     """
-    together = mentions.groupBy("entity", "term").agg(F.countDistinct("tie").alias("n_both")).where(F.col("n_both") >= least_texts)
-    together = stored(together)
-    terms = together.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    if terms.count() <= 100_000:  # a few MB; beyond that the words are joined by shuffle
-        terms = F.broadcast(terms)
-    n_term = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    n_entity = mentions.groupBy("entity").agg(F.countDistinct("tie").alias("n_entity"))
-    n_texts = float(max(texts.count(), 2))
+    n_texts = float(max(found.count(), 2))
+    together = found.select("tie", F.explode("pairs").alias("p")).groupBy("p.entity", "p.term").agg(F.count("*").alias("n_both"), F.countDistinct("tie").alias("n_different"))
+    n_entity = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    n_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log2(F.lit(n_texts) / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * F.lit(n_texts) / (F.greatest("n_term", "n_both") * F.col("n_entity")))
+    mutual = F.log2(F.col("n_both") * F.lit(n_texts) / (F.col("n_term") * F.col("n_entity")))
     return (
-        together.join(n_term, "term").join(n_entity, "entity")
+        together.where(F.col("n_different") >= least_texts).join(n_entity, "entity").join(n_term, "term")
         .where((information > 0) & (mutual >= threshold * information))
-        .select("entity", "term")
+        .select("term").distinct()
     )
 
 
@@ -124,36 +135,34 @@ def find_personal_data(
 
     Returns one row per document: the id column, ``tie`` (a hash of the text, which tells
     apart documents that share an id), ``base`` (spans found by pattern) and ``spans``
-    (those and disclosing terms within ``context`` characters of their entity).  A span
-    is a struct of start, rank, kind, end and found, in code points, end exclusive.
+    (those and all disclosing terms outside them).  A span is a struct of start, rank,
+    kind, end and found, in code points, end exclusive.
 
-    A term discloses an entity if their mutual information is at least ``threshold``
-    times the entity's information content, on ``least_texts`` different texts or more.
+    A term discloses an entity if it stands within ``context`` characters of it in
+    ``least_texts`` different texts or more, and their mutual information is at least
+    ``threshold`` times the entity's information content.  It is then marked in every
+    text, with the entity or without.
 
     A null text is empty and has no spans; null ids are ids like any other; rows equal in
-    id and text are one document and give one row each; an empty table stays empty.
+    id and text are one document and give one row each; an empty table stays empty.  Texts
+    of any length are searched whole.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
-    found = stored(texts.select("id", "tie", pattern_spans("text").alias("base"), "text").select(
-        "id", "tie", "base",
-        F.transform("base", lambda s: F.struct(
-            F.lower(s["found"]).alias("entity"),
-            F.greatest(s["start"] - context, F.lit(0)).alias("before_at"),
-            F.substring("text", F.greatest(s["start"] - context, F.lit(0)) + 1, F.least(s["start"], F.lit(context)) + 1).alias("before"),
-            (s["end"] - 1).alias("after_at"),
-            F.substring("text", s["end"], F.lit(context)).alias("after"),
-        )).alias("contexts"),
+    pairs = F.flatten(F.transform("base", lambda s: F.transform(
+        _terms(_context("text", s, context)), lambda t: F.struct(F.lower(s["found"]).alias("entity"), t.alias("term"))
+    )))
+    found = stored(texts.select("id", "tie", "text", pattern_spans("text").alias("base")).select(
+        "id", "tie", "base", F.array_distinct(F.transform("base", lambda s: F.lower(s["found"]))).alias("entities"), F.array_distinct(pairs).alias("pairs")
     ))
-    around = found.where(F.size("base") > 0).select("id", "tie", F.explode("contexts").alias("c")).select("id", "tie", "c.*")
-    near = around.select(
-        "id", "tie", "entity",
-        F.explode(F.concat(*[
-            _moved(F.expr(_places(side, TERM, "term", len(PATTERNS))), F.col(f"{side}_at")) for side in ("before", "after")
-        ])).alias("span"),
-    ).withColumn("term", F.lower("span.found"))
-    disclosing = disclosing_terms(near, texts, threshold, least_texts)
-    extra = near.join(disclosing, ["entity", "term"]).groupBy("id", "tie").agg(F.collect_set("span").alias("extra"))
+    disclosing = stored(disclosing_terms(found, texts, threshold, least_texts))
+    if disclosing.count() <= MOST_SENT:
+        disclosing = F.broadcast(disclosing)
+    holding = texts.select("id", "tie", F.explode(_terms(F.col("text"))).alias("term")).join(disclosing, "term").groupBy("id", "tie").agg(F.collect_set("term").alias("terms"))
+    places = F.expr(_places("text", TERM, "term", len(PATTERNS)))
+    extra = texts.join(holding, ["id", "tie"]).select(
+        "id", "tie", F.filter(places, lambda s: F.array_contains("terms", F.lower(s["found"]))).alias("extra")
+    ).dropDuplicates(["id", "tie"])
     none = F.expr(f"CAST(array() AS array<{SPAN}>)")
     clear = F.filter(F.coalesce("extra", none), lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return found.join(extra, ["id", "tie"], "left").select(

@@ -3,6 +3,7 @@
 import random
 import re
 
+from sheltercast.llm import privacy
 from sheltercast.llm.privacy import find_personal_data, listed, sanitise
 
 SCHEMA = "doc_id long, text string, spans string, id int"
@@ -53,6 +54,18 @@ def test_disclosing_terms_and_masks(spark):
     assert all(out[i].text == t for i, t in rows if i >= 10)
 
 
+def test_terms_are_marked_in_every_text(spark, monkeypatch):
+    far = "nothing to see here, only filler words, " * 3
+    rows = [(i, f"Zanzibar {far} captain Zanzibar: zan@ship.example, {i} {far} Zanzibar") for i in range(6)] + [(6, "zanzibar"), (7, "Zanzibars of Zanzibar5")]
+    rows += [(10 + i, f"Captain of text {i}: {far}") for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "kept", 5) for i, t in rows], SCHEMA)
+    for most in (100_000, 0):
+        monkeypatch.setattr(privacy, "MOST_SENT", most)
+        out = {r.doc_id: r.text for r in sanitise(docs).collect()}
+        assert out[3] == f"[term] {far} captain [term]: [email], 3 {far} [term]"
+        assert out[6] == "[term]" and all(out[i] == t for i, t in rows if i >= 7)
+
+
 def test_empty_and_repeated(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
     docs = spark.createDataFrame([(None, "a@b.cd", "x", 1)] * 2, SCHEMA)

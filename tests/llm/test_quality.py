@@ -50,5 +50,17 @@ def test_junk_and_copies_do_not_move_the_reference(spark):
         assert sorted(x.doc_id for x in kept) == list(range(40))
 
 
+def test_long_text_without_repeats_and_other_white_space(spark):
+    r = random.Random(8)
+    some = "the of and to in that is with stone river walks slowly under green trees near old houses".split()
+    prose = [" ".join(r.choice(some) for _ in range(200)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "en", "q", 1) for i, t in enumerate([*prose, *(re.sub(" ", r.choice("\t\n"), t) for t in prose)])], SCHEMA)
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_500_000)), lambda i: F.concat(F.lit("w"), i)), " ")
+    long_ = spark.range(1).select(F.lit(99).cast("long").alias("doc_id"), words.alias("text"), F.lit("en").alias("lang"), F.lit("q").alias("quality"), F.lit(1).alias("row"))
+    got = {x.doc_id: x for x in judge_quality(docs.unionByName(long_), keep=["doc_id"]).select("row.*", "quality.*").collect()}
+    assert (got[99].n_words, got[99].n_repeat_words) == (1_500_000, 0)
+    assert all(got[i].kept and round(got[i].word_distance, 9) == round(got[i + 40].word_distance, 9) for i in range(40))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).where(F.col("quality.kept")).collect() == []
