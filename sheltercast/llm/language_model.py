@@ -3,13 +3,13 @@
 The model mixes maximum-likelihood estimates by deleted interpolation.  A word's
 probability mixes how often it follows the two words before it, how often it follows
 the last of them, its share of the training tokens, and how it is spelled.  Spelling
-mixes byte n-grams of orders 1 to 4.  Words that training lacks are one event, which gets
+mixes byte n-grams of orders 1 to 3.  Words that training lacks are one event, which gets
 what spelling leaves over; how likely it is depends on the words before.  The weights depend on how often the context was seen; they are learned by
 expectation-maximisation on counts from which the event that is predicted has been held
 out.
 
 The spelling model knows 63 frequent bytes and one symbol for all others, so it has at
-most 64^4 n-grams and fits in every task.  Counts of words, pairs and triples have no
+most 64^3 n-grams and fits in every task.  Counts of words, pairs and triples have no
 bound; they stay distributed and meet the documents' triples in a join.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sheltercast.llm.bpe import piece_hashes, spread
 from sheltercast.llm.common import NO_ID, integers, stored, text_buffer
 
-ORDER, SYMBOLS, BUCKETS = 4, 64, 24
+ORDER, SYMBOLS, BUCKETS = 3, 64, 24
 ROUNDS = 30
 #: Bytes of text handled at a time, and occurrences a task holds before it sums them up.
 AT_ONCE, HELD = 1 << 22, 1_000_000
@@ -221,7 +221,7 @@ def _grams(symbol: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def learn_spelling(words: DataFrame) -> Spelling:
-    """The spelling model of different words (column ``spelled``); at most 64^4 counts are read."""
+    """The spelling model of different words (column ``spelled``); at most 64^3 counts are read."""
 
     def table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         found = df.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()

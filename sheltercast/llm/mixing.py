@@ -61,6 +61,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    row_column: str | None = None,
 ) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
@@ -68,10 +69,11 @@ def mix_sources(
     apart documents that share an id), ``size`` (its words), ``source_size``, ``target``
     (its source's budget in words, see ``source_targets``) and ``taken``: its size for
     every whole epoch, and what the last, partial epoch takes of it.  The same rows and
-    ``seed`` give the same mix.
+    ``seed`` give the same mix.  ``row_column``, a key of every row, is returned too.
 
     A null source is a source of its own, a null text has no words, a null id is an id
-    like any other; an empty table gives an empty mix.
+    like any other; an empty table gives an empty mix.  Rows equal in id and text are
+    taken one by one, in any order.  Texts of any length are counted whole.
     """
     text = F.col(text_column)
     rows = docs.select(
@@ -79,7 +81,9 @@ def mix_sources(
         F.hash(F.coalesce(text, F.lit(""))).alias("tie"),
         F.col(source_column).alias("source"),
         word_count(text).alias("size"),
+        *([F.col(row_column).alias("row")] if row_column else []),
     )
+    order = ["key", "id", "tie", *(["row"] if row_column else [])]
     rows = stored(rows.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "tie"), 1)))
     largest = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     ranges = largest // RANGE_ROWS + 1
@@ -90,7 +94,7 @@ def mix_sources(
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     plan = range_sizes.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
     plan = plan.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.source", "range", "before", "source_size", "target")
-    within = Window.partitionBy("source", "range").orderBy("key", "id", "tie").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("r")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
@@ -101,6 +105,7 @@ def mix_sources(
         .select(
             F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column), "tie", "size", "source_size", "target",
             (F.col("epochs") * F.col("size") + last).cast("long").alias("taken"),
+            *([F.col("row").alias(row_column)] if row_column else []),
         )
     )
 
@@ -115,11 +120,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``mix_sources`` takes, once for every epoch, with the columns of ``docs``.
 
     A document where a budget ends is cut after its last taken word.  Documents without
-    words are in no mix.
+    words are in no mix.  Repeated rows are documents of their own.
     """
-    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
-    mix = mix_sources(docs, **options).where("taken > 0").select(F.col(id_column).alias("__id"), F.col("tie").alias("__tie"), F.col("size").alias("__size"), F.col("taken").alias("__taken")).distinct()
-    match = docs[id_column].cast("long").eqNullSafe(F.col("__id")) & (F.hash(F.coalesce(docs[text_column], F.lit(""))) == F.col("__tie"))
+    text_column = options.get("text_column", "text")
+    # rows can repeat in every column; their keys must not change between the two reads
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    mix = mix_sources(rows, row_column="__row", **options).where("taken > 0").select("__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
     words = F.explode(F.expr("transform(sequence(0, CAST((__taken - 1) DIV __size AS int)), e -> least(__size, __taken - e * __size))"))
     text = F.when(F.col("__words") < F.col("__size"), first_words(F.col(text_column), F.col("__words"))).otherwise(F.col(text_column))
-    return docs.join(mix, match).withColumn("__words", words).withColumn(text_column, text).select(*docs.columns)
+    return rows.join(mix, "__row").withColumn("__words", words).withColumn(text_column, text).select(*docs.columns)

@@ -31,6 +31,30 @@ def test_class_names_do_not_drop_an_article():
     assert main_text(f'<div class="widget"><p>{line} {line}</p><a href="/">More</a></div>') == f"{line} {line}"
 
 
+def test_articles_in_other_scripts():
+    chinese = "昨天下午，城里的人们走到河边，看见水已经涨得很高。他们决定把船拉到岸上，然后一起回家。"
+    russian = "Вчера вечером жители города вышли к реке и увидели, что вода поднялась очень высоко."
+    for line in (chinese, russian):
+        page = f'<nav><a href="/">A</a></nav><div><h1>{line[:9]}</h1><p>{line}</p><p>{line[:5]}</p></div><footer>{line}</footer>'
+        assert main_text(page).split("\n") == [line[:9], line, line[:5]]
+    # no block here is long enough to decide
+    assert main_text("<nav>Start</nav><div><p>Вода поднялась.</p></div><footer>Конец</footer>") == "Вода поднялась."
+
+
+def test_comments_go_and_copyright_law_stays():
+    line = "It was the first day of the year, and nobody was in the street when they came out of the houses."
+    law = "Copyright law in the country was changed in the first year of the century, and it has not been the same since."
+    comments = f'<div class="comments-list"><article class="comment"><p>{line} {line} {line}</p></article></div>'
+    page = f'<div class="has-comments"><p>{line}</p><p>{law}</p>{comments}</div><p>Copyright 2020 The owner of the site</p>'
+    assert main_text(page).split("\n") == [line, law]
+
+
+def test_a_column_of_the_same_name_is_replaced(spark):
+    df = spark.createDataFrame([("<p>One.", "old", 1)], "html string, text string, id int")
+    assert [tuple(r) for r in extract_text(df).collect()] == [("<p>One.", 1, "One.")]
+    assert [tuple(r) for r in extract_text(df, "html", "html").collect()] == [("old", 1, "One.")]
+
+
 def test_odd_pages(spark):
     rows = [None, "", "<p", "a < b", "<a '" * 2000, "<article><p>Os los.</article>", "&#x41;&nbsp;b"]
     df = spark.createDataFrame([(i, h, "x") for i, h in enumerate(rows)], "page_id long, html string, n_chars string")

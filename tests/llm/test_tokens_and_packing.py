@@ -32,6 +32,15 @@ def test_counts_equal_the_tokenizers_library(spark, reference):
     assert got == want
 
 
+def test_long_patterned_words_keep_their_own_tokens(spark, reference):
+    """Words of two bytes in an order that many running hashes confuse with the order's reverse."""
+    words = [bin(i).count("1") % 2 for i in range(2048)]
+    pair = ["".join("ab"[w ^ flip] for w in words) for flip in (0, 1)]
+    docs = spark.createDataFrame([(i, f"x {w} y", "old", 1) for i, w in enumerate([*pair, " ".join(pair)])], SCHEMA).coalesce(1)
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs, "text", tokenizer_path()).collect()}
+    assert got == {r.doc_id: len(reference.encode(r.text, add_special_tokens=False).ids) for r in docs.collect()}
+
+
 def test_packing_round_trip(spark, reference):
     texts = odd_texts()
     docs = spark.createDataFrame([(None if i == 9 else i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(2)
