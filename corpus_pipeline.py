@@ -2,6 +2,12 @@
 
 ``STAGES`` run in order, each on all documents the one before it kept; every stage but
 the last returns documents with the columns they came with.
+
+Documents need ``doc_id``, ``text``, ``lang`` and ``source``; further columns travel along.  A
+null text has no words and goes with the first stage, as do short texts.  Documents without
+a source form one source of their own, those without a language one language.  Rows that
+repeat are near duplicates, of which one stays.  Texts of any length are worked on whole.
+An empty table gives empty results.
 """
 
 from __future__ import annotations
