@@ -77,7 +77,7 @@ def common_words(texts: DataFrame) -> DataFrame:
     share over the groups, so that one text, however often repeated, doesn't decide.
     """
     words = texts.select("language", F.pmod(F.xxhash64("text"), F.lit(GROUPS)).alias("group"), F.explode(F.regexp_extract_all("text", F.lit(SHORT_WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("language", "group", "word").agg(F.count("*").alias("n"))
+    counts = stored(words.groupBy("language", "group", "word").agg(F.count("*").alias("n")))
     sizes = counts.groupBy("language", "group").agg(F.sum("n").alias("all"))
     # a common word is one in a thousand or more; that leaves few of any language
     shares = counts.join(F.broadcast(sizes) if sizes.count() <= MOST_SENT else sizes, ["language", "group"]).where("n * 1000 >= all")
