@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheltercast.operators.sets import union_distinct
 from sheltercast.plans import forecast as fc
 from sheltercast.plans import monitoring as mon
 from sheltercast.plans import occupancy as occ
@@ -255,6 +256,32 @@ def expected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     return prog.expected_vacancies(b.ranked(), mon.distinct_records(b.occupancy_shards()))
 
 
+def predictions_with_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged prediction with its program's names, site and categories as of the run."""
+    b = _build(spark, folder)
+    return prog.predictions_with_attributes(b.ranked(), prog.program_history(b.occupancy_shards()))
+
+
+def program_month_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many programs report in both of any two months, from one stored summary per month."""
+    b = _build(spark, folder)
+    nights = union_distinct([s.select("program_id", "occupancy_date") for s in b.occupancy_shards()])
+    return prog.program_month_overlap(b.warehouse.replace(prog.monthly_programs(nights), "features", "monthly_programs"))
+
+
+def monthly_occupancy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Low, middle and high occupancy per month and sector, from one stored summary per night and sector."""
+    b = _build(spark, folder)
+    nightly = sec.nightly_rates(mon.distinct_records(b.occupancy_shards()))
+    return sec.monthly_occupancy_quantiles(b.warehouse.replace(nightly, "features", "nightly_rates"))
+
+
+def complete_station_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The city station's daily temperatures with gaps estimated from the station most like it."""
+    b = _build(spark, folder)
+    return wx.complete_station_weather(b.weather_shards(), b.station)
+
+
 def sector_occupancy_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly occupancy percent per client sector and its change from the week before."""
     return sec.sector_occupancy_weekly(mon.distinct_records(_build(spark, folder).occupancy_shards()))
@@ -301,6 +328,13 @@ def program_coverage_stream(spark: SparkSession, folder: str, as_of=None) -> Dat
     return run_program_coverage(spark, folder, _build(spark, folder, as_of).instant)
 
 
+def silent_programs_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for every time a program misses three nights or more, as occupancy files arrive."""
+    from sheltercast.streaming.occupancy import run_silent_programs
+
+    return run_silent_programs(spark, folder)
+
+
 def station_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     """City station temperatures maintained from weather files as they arrive."""
     from sheltercast.streaming.weather import run_station_weather

@@ -528,3 +528,49 @@ SELECT k.pkey, o.occupancy_date, CAST(o.occupancy_date - k.occupancy_date AS BIG
 FROM known k JOIN nights o
   ON o.pkey = k.pkey AND o.occupancy_date BETWEEN k.occupancy_date + 1 AND k.occupancy_date + 5
 WHERE o.occupied IS NOT NULL"""
+
+
+SILENT_PROGRAMS_SQL = """WITH nights AS (
+  SELECT program_id, occupancy_date FROM occupancy_2022 UNION SELECT program_id, occupancy_date FROM occupancy_2023
+),
+gaps AS (
+  SELECT program_id, occupancy_date AS last_reported, lead(occupancy_date) OVER (PARTITION BY program_id ORDER BY occupancy_date) AS back_on
+  FROM nights
+)
+SELECT program_id, last_reported, CAST(last_reported + 3 AS DATE) AS alert_date, back_on,
+  CAST(coalesce(back_on - 1, (SELECT max(occupancy_date) FROM nights)) - last_reported AS BIGINT) AS missed_nights
+FROM gaps WHERE coalesce(back_on - 1, (SELECT max(occupancy_date) FROM nights)) - last_reported >= 3"""
+
+PREDICTIONS_WITH_ATTRIBUTES_SQL = _with(RANKED_CTE) + f""", history AS ({PROGRAM_HISTORY_SQL}),
+coded AS (
+  SELECT *, CASE WHEN len(string_split(pkey, '-')) = 9 AND regexp_full_match(split_part(pkey, '-', 4), '[0-9]+')
+    THEN TRY_CAST(split_part(pkey, '-', 4) AS BIGINT) END AS run_program
+  FROM ranked
+)
+SELECT {", ".join(f"c.{n}" for n in ("pkey", "occupancy_date", "pred_time", "pred_occupied", "pred_lower_80", "pred_upper_80", "model_name", "horizon_day", "pred_time_dt", "pred_rank"))},
+  c.run_program AS program_id, h.valid_from, {", ".join(f"h.{n}" for n in _HISTORY_NAMES)}
+FROM coded c LEFT JOIN history h ON h.program_id = c.run_program
+  AND CAST(c.pred_time_dt AS DATE) BETWEEN h.valid_from AND coalesce(h.valid_to, DATE '9999-01-01')"""
+
+COMPLETE_STATION_WEATHER_SQL = """WITH readings AS (SELECT * FROM weather_2022 UNION ALL SELECT * FROM weather_2023),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM readings),
+measured AS (
+  SELECT stn, date, 'temp_min' AS measure, min AS v FROM readings
+  UNION SELECT stn, date, 'temp_max', max FROM readings UNION SELECT stn, date, 'temp_avg', temp FROM readings
+),
+daily AS (SELECT stn, date, measure, avg(v) AS v FROM measured WHERE v <> 9999.9 GROUP BY ALL),
+city AS (SELECT * FROM daily WHERE stn = '990417'),
+lines AS (
+  SELECT o.stn, o.measure, corr(c.v, o.v) AS likeness, regr_slope(c.v, o.v) AS slope, regr_intercept(c.v, o.v) AS start
+  FROM daily o JOIN city c USING (date, measure) WHERE o.stn <> '990417'
+  GROUP BY ALL HAVING count(*) >= 30 AND min(c.v) < max(c.v) AND min(o.v) < max(o.v)
+),
+estimates AS (
+  SELECT o.date, o.measure, start + slope * o.v AS v
+  FROM daily o JOIN lines USING (stn, measure) ANTI JOIN city c ON c.date = o.date AND c.measure = o.measure
+  QUALIFY row_number() OVER (PARTITION BY o.date, o.measure ORDER BY likeness DESC, o.stn) = 1
+),
+complete AS (SELECT date, measure, v, 0 AS estimate FROM city UNION ALL SELECT date, measure, v, 1 FROM estimates)
+SELECT date, max(v) FILTER (measure = 'temp_min') AS temp_min, max(v) FILTER (measure = 'temp_max') AS temp_max,
+  max(v) FILTER (measure = 'temp_avg') AS temp_avg, CAST(coalesce(sum(estimate), 0) AS BIGINT) AS estimated
+FROM days LEFT JOIN complete USING (date) GROUP BY date"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheltercast.operators.sets import union_distinct
@@ -16,6 +16,12 @@ PROGRAM_ATTRIBUTES = (
 )
 
 
+def program_of(pkey: str) -> Column:
+    """The program id in an entity key; null for keys without nine parts or a whole number there."""
+    parts = F.split(pkey, "-", -1)
+    return F.when((F.size(parts) == 9) & parts[3].rlike("^[0-9]+$"), parts[3].try_cast("long"))
+
+
 def nightly_capacity(records: DataFrame) -> DataFrame:
     """Capacity per program and night, over the nights that report any."""
     return (
@@ -68,12 +74,10 @@ def expected_vacancies(ranked: DataFrame, records: DataFrame) -> DataFrame:
     against the capacity of the program's latest night that has one.  Keys without nine
     parts or a whole program number are left out.
     """
-    parts = F.split("pkey", "-", -1)
-    program = F.when((F.size(parts) == 9) & parts[3].rlike("^[0-9]+$"), parts[3].try_cast("long"))
     last_night = records.agg(F.max("occupancy_date")).scalar()
     forecasts = (
         ranked.where(F.col("pred_occupied").isNotNull() & (F.col("occupancy_date") > last_night))
-        .withColumn("program_id", program)
+        .withColumn("program_id", program_of("pkey"))
         .where(F.col("program_id").isNotNull())
         .groupBy("program_id", "occupancy_date", "pred_time_dt")
         .agg(F.avg("pred_occupied").alias("expected_occupied"))
@@ -85,3 +89,38 @@ def expected_vacancies(ranked: DataFrame, records: DataFrame) -> DataFrame:
         "program_id", "occupancy_date", "newest.*", "capacity_actual",
         (F.col("capacity_actual") - F.col("newest.expected_occupied")).alias("expected_free"),
     )
+
+
+def predictions_with_attributes(ranked: DataFrame, history: DataFrame) -> DataFrame:
+    """Every prediction with the version of its program's attributes that held on the day of its run.
+
+    Versions are looked up for each program and day with a run, by one pass over both in
+    order of time; predictions then meet exactly one row each.  Attributes are null where
+    no version held.
+    """
+    rows = ranked.withColumns({"program_id": program_of("pkey"), "__day": F.to_date("pred_time_dt")})
+    versions = history.select("program_id", F.col("valid_from").alias("__day"), F.struct("valid_from", *PROGRAM_ATTRIBUTES).alias("version"))
+    days = rows.where(F.col("program_id").isNotNull() & F.col("__day").isNotNull()).select("program_id", "__day").distinct()
+    so_far = Window.partitionBy("program_id").orderBy("__day", F.col("version").isNull())
+    held = (
+        versions.unionByName(days, allowMissingColumns=True)
+        .select("program_id", "__day", F.col("version").isNull().alias("run"), F.last("version", ignorenulls=True).over(so_far).alias("held"))
+        .where("run").drop("run")
+    )
+    return rows.join(held, ["program_id", "__day"], "left").select(*ranked.columns, "program_id", "held.*")
+
+
+def monthly_programs(nights: DataFrame) -> DataFrame:
+    """One summary per month: a theta sketch of the programs that report in it, from (program_id, occupancy_date)."""
+    # 2^16 entries: exact up to that many programs, within 1% beyond
+    return nights.groupBy(F.trunc("occupancy_date", "month").alias("month")).agg(F.theta_sketch_agg("program_id", 16).alias("programs"))
+
+
+def program_month_overlap(months: DataFrame) -> DataFrame:
+    """How many programs report in both of any two months, from ``monthly_programs``: a row per pair of months."""
+    a = months.select(F.col("month").alias("month_a"), F.col("programs").alias("a"))
+    b = months.select(F.col("month").alias("month_b"), F.col("programs").alias("b"))
+    return a.join(b, F.col("month_a") < F.col("month_b")).select(
+        "month_a", "month_b", F.theta_sketch_estimate("a").alias("programs_a"), F.theta_sketch_estimate("b").alias("programs_b"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("programs_both"),
+    )

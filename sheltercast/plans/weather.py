@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from sheltercast.operators.fill import (
     join_daily_covariates,
 )
 from sheltercast.operators.sets import union_distinct
-from sheltercast.schemas import TEMPERATURE_COLUMNS, WEATHER_INTEGRATED_COLUMNS, WEATHER_SCHEMA
+from sheltercast.schemas import MISSING_TEMPERATURE, TEMPERATURE_COLUMNS, WEATHER_INTEGRATED_COLUMNS, WEATHER_SCHEMA
 
 TEMPERATURE_SOURCES = (("temp_min", "min"), ("temp_max", "max"), ("temp_avg", "temp"))
 
@@ -154,3 +155,35 @@ def weather_conflicts(shards: Sequence[DataFrame]) -> DataFrame:
         )
         .where(F.col("readings") >= 2)
     )
+
+
+#: Days that a station must share with the city's to stand in for it.
+SHARED_DAYS = 30
+
+
+def complete_station_weather(shards: Sequence[DataFrame], station: str) -> DataFrame:
+    """The station's daily temperatures without gaps: missing ones are estimated from the station most like it.
+
+    Likeness is the correlation over days on which both have a value.  For a missing value,
+    the most alike station with one that day gives it, through the line fitted over the shared days.
+    ``estimated`` counts a day's estimates; where no station can stand in the value is null.
+    """
+    rows = reduce(DataFrame.unionByName, [s.select("stn", "date", "min", "max", "temp") for s in shards])
+    values = (
+        rows.select("stn", "date", F.explode(F.create_map(*[c for name, source in TEMPERATURE_SOURCES for c in (F.lit(name), source)])).alias("measure", "value"))
+        .where(F.col("value") != MISSING_TEMPERATURE).distinct()
+        .groupBy("stn", "date", "measure").agg(F.avg("value").alias("value"))
+    )
+    city = values.where(F.col("stn") == station).select("date", "measure", F.col("value").alias("city"))
+    beside = values.where(F.col("stn") != station).join(city, ["date", "measure"], "left")
+    lines = beside.where(F.col("city").isNotNull()).groupBy("stn", "measure").agg(
+        F.count("*").alias("days"), F.corr("city", "value").alias("likeness"), F.regr_slope("city", "value").alias("slope"), F.regr_intercept("city", "value").alias("start"),
+        ((F.min("city") < F.max("city")) & (F.min("value") < F.max("value"))).alias("varies"),
+    ).where((F.col("days") >= SHARED_DAYS) & F.col("varies"))
+    estimates = beside.where(F.col("city").isNull()).join(lines, ["stn", "measure"]).groupBy("date", "measure").agg(
+        F.min(F.struct(-F.col("likeness"), "stn", (F.col("start") + F.col("slope") * F.col("value")).alias("value")))["value"].alias("value")
+    )
+    found = city.select("date", "measure", F.col("city").alias("value"), F.lit(0).alias("estimate")).unionByName(estimates.withColumn("estimate", F.lit(1)))
+    days = rows.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    daily = found.groupBy("date").agg(*[F.max(F.when(F.col("measure") == n, F.col("value"))).alias(n) for n in TEMPERATURE_COLUMNS], F.sum("estimate").alias("estimated"))
+    return days.join(daily, "date", "left").select("date", *TEMPERATURE_COLUMNS, F.coalesce("estimated", F.lit(0)).cast("long").alias("estimated"))

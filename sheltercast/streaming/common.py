@@ -1,4 +1,4 @@
-"""Stream sources, stable locations and the key-maintained sink."""
+"""Stream sources, stable locations and the sink for results that change per key."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql import types as T
 from sheltercast.sources.layers import checkpoint_root, warehouse_root
 
 BATCH_COLUMN = "__batch"
-#: Batches between two snapshots of a key-maintained table.
-SNAPSHOT_EVERY = 50
 
 
 def stream_extract(
@@ -47,55 +45,13 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
-def _complete_writes(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(batch, folder) of the writes a read needs: the newest finished snapshot and later batches.
+def store_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows as a partition of their own; a batch that is retried replaces only that.
 
-    Spark marks a folder finished when all its files are in place, so a write that was
-    cut short does not count.
+    Used inside ``foreachBatch``.  No batch reads the table: whoever does picks each key's
+    current rows from those of all batches.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found: dict[str, list[tuple[int, str]]] = {"batch": [], "snapshot": []}
-    for status in fs.listStatus(root):
-        folder = status.getPath()
-        kind, _, number = folder.getName().partition("-")
-        if kind in found and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            found[kind].append((int(number), folder.toString()))
-    start = max(found["snapshot"], default=(-1, ""))
-    return [w for w in [start] if w[1]] + sorted(b for b in found["batch"] if b[0] > start[0])
-
-
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
-    """The current rows of a key-maintained table: each key's rows from the last batch that had it.
-
-    ``before`` leaves out that batch and later ones.  None if nothing was written yet.
-    """
-    writes = [w for w in _complete_writes(spark, path) if before is None or w[0] < before]
-    if not writes:
-        return None
-    rows = spark.read.parquet(*[folder for _, folder in writes]).alias("r")
-    latest = rows.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("__latest")).alias("l")
-    same = F.col(f"r.{BATCH_COLUMN}") == F.col("l.__latest")
-    for k in keys:
-        same = same & F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}"))
-    return rows.join(latest, same, "left_semi").drop(BATCH_COLUMN)
-
-
-def upsert_by_key(batch: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Replace the rows of every key present in ``batch`` by the batch's rows.
-
-    The batch goes to a folder of its own and nothing that was written before is touched,
-    so a failure at any point leaves the table as it was, and a batch that is retried
-    replaces only its own rows.  Every ``SNAPSHOT_EVERY`` batches the current rows are
-    written out together, which keeps reads short.  Used inside ``foreachBatch``.
-    """
-    rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    rows.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
-    if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-        current = read_keyed(batch.sparkSession, path, keys)
-        current.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/snapshot-{batch_id:012d}"
-        )
+    (
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+    )

@@ -1,4 +1,4 @@
-"""Occupancy streams: the merged table and running program coverage."""
+"""Occupancy streams: the merged table, running program coverage and silent programs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,11 +14,11 @@ from sheltercast.functions import as_of_instant, coverage_date, coverage_ratio,
 from sheltercast.operators.measures import merge_measure_families
 from sheltercast.schemas import CLEAN_COLUMNS, MEASURE_FAMILIES, OCCUPANCY_SCHEMA
 from sheltercast.streaming.common import (
-    read_keyed,
+    BATCH_COLUMN,
     row_digest,
+    store_batch,
     stream_extract,
     stream_locations,
-    upsert_by_key,
 )
 
 _FILE = "__file"
@@ -94,13 +94,19 @@ def start_program_coverage(spark: SparkSession, folder: str, available_now: bool
     writer = (
         program_nights_stream(spark, folder)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: upsert_by_key(batch, sink, batch_id, COVERAGE_KEYS))
+        .foreachBatch(lambda batch, batch_id: store_batch(batch, sink, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), sink
 
 
+def current_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest count of every program and year; each is complete in itself."""
+    newest = F.max_by(F.struct("days_open", "last_date"), BATCH_COLUMN).alias("newest")
+    return spark.read.parquet(sink).groupBy(*COVERAGE_KEYS).agg(newest).select(*COVERAGE_KEYS, "newest.*")
+
+
 def program_coverage(
     counts: DataFrame,
     as_of_date: dt.date,
@@ -122,5 +128,38 @@ def run_program_coverage(spark: SparkSession, folder: str, as_of=None) -> DataFr
     """Process every extract file present and return coverage per program and year."""
     query, sink = start_program_coverage(spark, folder)
     query.awaitTermination()
-    counts = read_keyed(spark, sink, COVERAGE_KEYS)
-    return program_coverage(counts, coverage_date(as_of_instant(spark, as_of)))
+    return program_coverage(current_counts(spark, sink), coverage_date(as_of_instant(spark, as_of)))
+
+
+def start_program_nights(spark: SparkSession, folder: str, years: Sequence[int] = (2022, 2023), available_now: bool = True) -> tuple[StreamingQuery, str]:
+    """Store the nights on which each program reports as their rows arrive."""
+    checkpoint, sink = stream_locations(spark, "program_nights", folder)
+    nights = _tagged_extracts(spark, folder, years).select("program_id", "occupancy_date")
+    writer = nights.writeStream.foreachBatch(lambda batch, batch_id: store_batch(batch.distinct(), sink, batch_id)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(), sink
+
+
+def silences(nights: DataFrame, least_nights: int = 3) -> DataFrame:
+    """Runs of ``least_nights`` or more nights that a program misses, from (program_id, occupancy_date) of all reports.
+
+    A program still silent on the latest night of all has a row too, without ``back_on``.
+    A late report shortens, splits or removes the silence it falls into.
+    """
+    nights = nights.distinct()
+    after = F.lead("occupancy_date").over(Window.partitionBy("program_id").orderBy("occupancy_date"))
+    until = F.coalesce("back_on", F.date_add("latest", 1))
+    return (
+        nights.where(F.col("program_id").isNotNull())
+        .select("program_id", F.col("occupancy_date").alias("last_reported"), after.alias("back_on"), nights.agg(F.max("occupancy_date")).scalar().alias("latest"))
+        .withColumn("missed_nights", (F.date_diff(until, "last_reported") - 1).cast("long"))
+        .where(F.col("missed_nights") >= least_nights)
+        .select("program_id", "last_reported", F.date_add("last_reported", least_nights).alias("alert_date"), "back_on", "missed_nights")
+    )
+
+
+def run_silent_programs(spark: SparkSession, folder: str) -> DataFrame:
+    """Process every extract file present and return one alert per silence so far."""
+    query, sink = start_program_nights(spark, folder)
+    query.awaitTermination()
+    return silences(spark.read.parquet(sink).select("program_id", "occupancy_date"))

@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheltercast.functions import parse_run_time
 from sheltercast.schemas import PREDICTION_SCHEMA
-from sheltercast.streaming.common import read_keyed, stream_extract, stream_locations, upsert_by_key
-
-KEYS = ("pkey",)
+from sheltercast.streaming.common import store_batch, stream_extract, stream_locations
 
 OUTPUT_SCHEMA = T.StructType(
     PREDICTION_SCHEMA.fields
@@ -33,16 +31,10 @@ def newest_runs(rows: DataFrame) -> DataFrame:
     return kept.distinct()
 
 
-def merge_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
-    """Bring the table of newest runs up to date with a batch of log rows."""
+def current_predictions(spark: SparkSession, sink: str) -> DataFrame:
+    """Each key's newest run over all batches so far."""
     columns = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "pred_rank"]
-    rows = batch.select(*columns)
-    current = read_keyed(batch.sparkSession, sink, KEYS, before=batch_id)
-    if current is not None:
-        touched = rows.select(F.col("pkey").alias("__touched")).distinct()
-        held = current.join(touched, F.col("pkey").eqNullSafe(F.col("__touched")), "left_semi")
-        rows = rows.unionByName(held.select(*columns))
-    upsert_by_key(newest_runs(rows).withColumn("pred_rank", F.lit(1).cast("long")), sink, batch_id, KEYS)
+    return newest_runs(spark.read.parquet(sink).select(*columns)).withColumn("pred_rank", F.lit(1).cast("long"))
 
 
 def start_latest_predictions(
@@ -52,7 +44,7 @@ def start_latest_predictions(
     log = stream_extract(spark, folder, "occupancy_predictions", PREDICTION_SCHEMA)
     writer = (
         log.withColumn("pred_time_dt", parse_run_time("pred_time"))
-        .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, sink, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: store_batch(newest_runs(batch), sink, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -60,7 +52,7 @@ def start_latest_predictions(
 
 
 def run_latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Process every log file present and return the key-maintained latest rows."""
+    """Process every log file present and return each key's newest run."""
     query, sink = start_latest_predictions(spark, folder)
     query.awaitTermination()
-    return read_keyed(spark, sink, KEYS).select(*OUTPUT_SCHEMA.fieldNames())
+    return current_predictions(spark, sink)

@@ -50,6 +50,9 @@ CASES = {
     "sector_occupancy_weekly": (jobs.sector_occupancy_weekly, q.SECTOR_OCCUPANCY_WEEKLY_SQL),
     "sector_weather_correlation": (jobs.sector_weather_correlation, q.SECTOR_WEATHER_CORRELATION_SQL),
     "forecast_vs_actual_latest": (jobs.forecast_vs_actual_latest, q.FORECAST_VS_ACTUAL_LATEST_SQL),
+    "predictions_with_attributes": (jobs.predictions_with_attributes, q.PREDICTIONS_WITH_ATTRIBUTES_SQL),
+    "complete_station_weather": (jobs.complete_station_weather, q.COMPLETE_STATION_WEATHER_SQL),
+    "silent_programs_stream": (jobs.silent_programs_stream, q.SILENT_PROGRAMS_SQL),
     "clean_occupancy_stream": (jobs.clean_occupancy_stream, q.CLEAN_OCCUPANCY_SQL),
     "station_weather_stream": (jobs.station_weather_stream, q.STATION_WEATHER_SQL),
     "program_coverage_stream": (jobs.program_coverage_stream, q.PROGRAM_COVERAGE_SQL),

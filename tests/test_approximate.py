@@ -1,9 +1,10 @@
-"""Approximate distinct counts stay within 2% of the exact counts."""
+"""Approximate counts and quantiles stay within their stated bounds of exact ones."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sheltercast import jobs
 from sheltercast.plans import monitoring as mon
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans.build import LayeredBuild
@@ -37,6 +38,35 @@ def test_approx_daily_programs_close_to_exact(spark, data_dir):
     assert all(abs(approx[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
 
 
+def test_month_overlap_close_to_exact(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    rows = spark.read.parquet(f"{folder}/occupancy_2022.parquet", f"{folder}/occupancy_2023.parquet").select("program_id", F.trunc("occupancy_date", "month").alias("m")).distinct().collect()
+    programs = {}
+    for r in rows:
+        programs.setdefault(r.m, set()).add(r.program_id)
+    found = {(r.month_a, r.month_b): r for r in jobs.program_month_overlap(spark, folder).collect()}
+    assert set(found) == {(a, b) for a in programs for b in programs if a < b}
+    for (a, b), r in found.items():
+        assert abs(r.programs_a - len(programs[a])) <= 0.01 * len(programs[a])
+        assert abs(r.programs_both - len(programs[a] & programs[b])) <= 0.01 * len(programs[a] | programs[b])
+
+
+def test_monthly_quantiles_close_to_exact(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    shards = scan_occupancy_shards(spark, [f"{folder}/occupancy_2022.parquet", f"{folder}/occupancy_2023.parquet"])
+    rates = {}
+    for r in mon.distinct_records(shards).where("occupied IS NOT NULL AND capacity_actual <> 0").collect():
+        key = (r.occupancy_date.replace(day=1), r.sector.strip(" ").lower() if r.sector is not None else None)
+        rates.setdefault(key, []).append(100.0 * r.occupied / r.capacity_actual)
+    found = {(r.month_start, r.sector): r for r in jobs.monthly_occupancy_quantiles(spark, folder).collect()}
+    assert set(found) == set(rates)
+    for key, r in found.items():
+        values = rates[key]
+        assert r.records == len(values) and min(values) <= r.p10 <= r.p50 <= r.p90 <= max(values)
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert sum(x < v for x in values) <= (q + 0.02) * len(values) and sum(x <= v for x in values) >= (q - 0.02) * len(values)
+
+
 def test_build_clock_is_now_unless_given(spark, data_dir):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     assert abs(LayeredBuild(spark, f"{data_dir}/sf0.001").instant - now) < dt.timedelta(minutes=5)

@@ -11,14 +11,17 @@ from sheltercast.plans import predictions as pred
 from sheltercast.plans import weather as wx
 from sheltercast.sources import scan_occupancy_shards, scan_predictions, scan_weather_shards
 from sheltercast.streaming.occupancy import (
-    COVERAGE_KEYS,
+    current_counts,
     program_coverage,
+    silences,
     start_clean_occupancy,
     start_program_coverage,
+    start_program_nights,
 )
-from sheltercast.streaming.common import read_keyed
-from sheltercast.streaming.predictions import KEYS, start_latest_predictions
+from sheltercast.streaming.common import store_batch
+from sheltercast.streaming.predictions import current_predictions, start_latest_predictions
 from sheltercast.streaming.weather import start_station_weather
+from tests.conftest import occupancy_rows
 
 
 def _sorted(rows):
@@ -107,7 +110,7 @@ def test_program_coverage_stream_counts_late_nights_once(spark, data_dir, landin
             _arrive(spark, staged[n][i], landing, n, i)
         q, sink = start_program_coverage(spark, landing)
         q.awaitTermination()
-    got = program_coverage(read_keyed(spark, sink, COVERAGE_KEYS), dt.date(2023, 11, 15))
+    got = program_coverage(current_counts(spark, sink), dt.date(2023, 11, 15))
     rows = (
         spark.read.parquet(*[f"{data_dir}/odd/{n}.parquet" for n in names])
         .where("program_id IS NOT NULL")
@@ -126,8 +129,38 @@ def test_latest_predictions_stream_matches_batch(spark, data_dir, landing):
         _arrive(spark, staged[name][i], landing, name, i)
         q, sink = start_latest_predictions(spark, landing)
         q.awaitTermination()
-    got = read_keyed(spark, sink, KEYS)
+    got = current_predictions(spark, sink)
     want = pred.latest_predictions(
         pred.rank_predictions(scan_predictions(spark, f"{data_dir}/odd/{name}.parquet"))
     )
     assert _sorted(got.select(*want.columns).collect()) == _sorted(want.collect())
+
+
+def test_any_batch_can_be_retried(spark, landing):
+    """A batch that is written again, first, last or the fiftieth, replaces its own rows only."""
+    sink = f"{landing}/counts"
+    batch = lambda n: spark.createDataFrame([(n % 7, 2023, float(n), dt.date(2023, 1, 1))], "program_id long, year_date long, days_open double, last_date date")
+    for n in (0, 1, 48, 49, 50, 49, 0, 50):
+        store_batch(batch(n), sink, n)
+    assert {r.program_id: r.days_open for r in current_counts(spark, sink).collect()} == {0: 49.0, 1: 50.0, 6: 48.0}
+    assert spark.read.parquet(sink).count() == 5
+
+
+def test_silences_while_they_last_and_after_late_rows(spark, landing):
+    """Made-up nights: program 2 reports every night, program 1 falls silent and is heard of again."""
+    day = lambda n: dt.date(2023, 3, n)
+
+    def alerts(nights, name):
+        occupancy_rows(spark, [{"program_id": p, "occupancy_date": day(d)} for p, d in nights]).coalesce(1).write.parquet(f"{landing}/aside-{name}")
+        part = [f for f in os.listdir(f"{landing}/aside-{name}") if f.endswith(".parquet")][0]
+        os.rename(f"{landing}/aside-{name}/{part}", f"{landing}/occupancy_2023-{name}.parquet")
+        query, sink = start_program_nights(spark, landing)
+        query.awaitTermination()
+        return sorted(tuple(r) for r in silences(spark.read.parquet(sink).select("program_id", "occupancy_date")).collect())
+
+    assert alerts([(1, 1), *((2, d) for d in range(1, 4))], "a") == []
+    assert alerts([(2, 4), (2, 4)], "b") == [(1, day(1), day(4), None, 3)]
+    assert alerts([(2, d) for d in range(5, 10)], "c") == [(1, day(1), day(4), None, 8)]
+    assert alerts([(1, 9)], "d") == [(1, day(1), day(4), day(9), 7)]
+    assert alerts([(1, 5)], "e") == [(1, day(1), day(4), day(5), 3), (1, day(5), day(8), day(9), 3)]
+    assert alerts([(1, 3), (1, 7)], "f") == []
