@@ -25,9 +25,11 @@ from sheltercast.llm.common import NO_ID, integers, stored
 from sheltercast.llm.components import connected_components
 
 BANDS = tuple(np.uint64(m) for m in (0x3FFFFF, 0x7FFFFC00000, 0xFFFFF80000000000))
-#: Fingerprints read for the upper levels of the trees (at most twice as many), the
-#: fingerprints a shard aims at, and the most shards a band aims at; uneven splits make more.
-SAMPLE, SHARD, MOST_SHARDS = 20_000, 20_000, 1024
+#: Fingerprints a shard aims at, and the most shards a band aims at; uneven splits make more.
+SHARD, MOST_SHARDS = 20_000, 32_768
+#: Fingerprints read for the upper levels of the trees: at least, and for every shard (at
+#: most twice as many, so 16 MB).
+SAMPLE, SAMPLE_A_SHARD = 20_000, 30
 #: A shard with more residents or visitors is compared block by block.
 BLOCK = 60_000
 _AT_ONCE = 1 << 22
@@ -178,9 +180,10 @@ def _shard_links(most_bits: int, reach: int) -> Callable[[pa.Table], pa.Table]:
 def print_links(nodes: DataFrame, most_bits: int) -> DataFrame:
     """Links (u, v) that connect all different fingerprints (column ``print``) within ``most_bits``."""
     reach, count = most_bits // len(BANDS), nodes.count()
-    part = F.pmod(F.xxhash64("print"), F.lit(max(1, count // SAMPLE)))
-    sample = nodes.where(part == 0).select("print").limit(2 * SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     shards = min(MOST_SHARDS, -(-count // SHARD))
+    read = max(SAMPLE, SAMPLE_A_SHARD * shards)
+    part = F.pmod(F.xxhash64("print"), F.lit(max(1, count // read)))
+    sample = nodes.where(part == 0).select("print").limit(2 * read).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
     trees = [build(sample, band, max(len(sample) / max(shards, 1) * 1.5, 16)) for band in BANDS] if shards > 1 else [(0, 1)] * len(BANDS)
     first = np.cumsum([0, *(n for _, n in trees)]).tolist()  # number of each band's first shard
 

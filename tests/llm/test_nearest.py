@@ -43,3 +43,17 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in top_products(two, two.where("vec_id = 0")).collect()] == [(0, 1, 1, 1024 * 1024)]
     empty = spark.createDataFrame([], SCHEMA)
     assert top_products(empty, empty).collect() == []
+
+
+def test_short_vectors_are_not_sent_to_queries_they_cannot_reach(spark):
+    """Made-up lengths: a few long vectors, many short ones, half of these equally long."""
+    vectors = spark.createDataFrame([(i, [1.0], 100.0 if i < 50 else 1.0 if i % 2 else i / 1000) for i in range(1000)], "vec long, v array<double>, size double")
+    asked = spark.createDataFrame([(i, [1.0], 0.0 if i < 20 else 50.0) for i in range(200)], "vec long, v array<double>, size double")
+    queries, table = nearest.meetings(asked, vectors, 20, 50)
+    sent = table.groupBy("vec").count().collect()
+    assert len(sent) == 1000
+    blocks = {r.vec: r["count"] for r in sent}
+    assert min(blocks[i] for i in range(50)) >= 10 and max(blocks[i] for i in range(50, 1000)) <= 2
+    assert max(r["count"] for r in table.groupBy("chunk", "block").count().collect()) < 150
+    long_ones = {(r.block, r.chunk) for r in queries.where("vec >= 20").select("block", "chunk").collect()}
+    assert {(r.block, r.chunk) for r in table.where("vec < 50").join(queries.where("vec >= 20").select("block").distinct(), "block").select("block", "chunk").collect()} <= long_ones
