@@ -282,6 +282,19 @@ def complete_station_weather(spark: SparkSession, folder: str) -> DataFrame:
     return wx.complete_station_weather(b.weather_shards(), b.station)
 
 
+def occupancy_outlook(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Places expected to be occupied on the coming nights per program, sector and city."""
+    b = _build(spark, folder, as_of)
+    records = mon.distinct_records(b.occupancy_shards())
+    return prog.occupancy_outlook(records, prog.expected_vacancies(b.ranked(), records), fc.forecast_horizon(b.clean(), b.forecast_day))
+
+
+def rekey_predictions(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The forecast log under the entity keys of the current build."""
+    b = _build(spark, folder, as_of)
+    return pred.rekey_predictions(b.ranked(), b.encoded())
+
+
 def sector_occupancy_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly occupancy percent per client sector and its change from the week before."""
     return sec.sector_occupancy_weekly(mon.distinct_records(_build(spark, folder).occupancy_shards()))

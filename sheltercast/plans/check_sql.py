@@ -574,3 +574,35 @@ complete AS (SELECT date, measure, v, 0 AS estimate FROM city UNION ALL SELECT d
 SELECT date, max(v) FILTER (measure = 'temp_min') AS temp_min, max(v) FILTER (measure = 'temp_max') AS temp_max,
   max(v) FILTER (measure = 'temp_avg') AS temp_avg, CAST(coalesce(sum(estimate), 0) AS BIGINT) AS estimated
 FROM days LEFT JOIN complete USING (date) GROUP BY date"""
+
+OCCUPANCY_OUTLOOK_SQL = _with(_RECORDS_CTE) + f""", counts AS (
+  SELECT program_id, occupancy_date, sum(occupied) AS occupied FROM records
+  WHERE occupied IS NOT NULL AND occupancy_date >= (SELECT max(occupancy_date) FROM records) - 7 GROUP BY ALL
+),
+newest AS (
+  SELECT program_id, lower(trim(sector)) AS sector FROM records
+  QUALIFY row_number() OVER (PARTITION BY program_id ORDER BY occupancy_date DESC, x_id DESC) = 1
+),
+programs AS (
+  SELECT n.sector, u.program_id, h.occupancy_date, coalesce(v.expected_occupied, u.usual) AS expected_occupied,
+    (v.expected_occupied IS NOT NULL)::BIGINT AS forecast
+  FROM (SELECT program_id, avg(occupied) AS usual FROM counts GROUP BY 1) u
+  JOIN newest n USING (program_id) CROSS JOIN ({FORECAST_HORIZON_SQL}) h
+  LEFT JOIN ({EXPECTED_VACANCIES_SQL}) v ON v.program_id = u.program_id AND v.occupancy_date = h.occupancy_date
+)
+SELECT CASE grouping(sector, program_id) WHEN 0 THEN 'program' WHEN 1 THEN 'sector' ELSE 'city' END AS level,
+  sector, program_id, occupancy_date, sum(expected_occupied) AS expected_occupied, CAST(count(*) AS BIGINT) AS programs,
+  CAST(sum(forecast) AS BIGINT) AS forecast_programs
+FROM programs GROUP BY GROUPING SETS ((sector, program_id, occupancy_date), (sector, occupancy_date), (occupancy_date))"""
+
+REKEY_PREDICTIONS_SQL = _with(*_FLAGGED, RANKED_CTE) + """, keys AS (
+  SELECT pkey AS current_pkey, string_split(pkey, '-') AS now, max(occupancy_date) AS last FROM flagged WHERE pkey IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT l.pkey, k.current_pkey, CAST(len(list_filter(range(1, 10), lambda i: l.parts[i] = k.now[i])) AS BIGINT) AS equal_parts
+  FROM (SELECT DISTINCT pkey, string_split(pkey, '-') AS parts FROM ranked) l JOIN keys k ON l.parts[4] = k.now[4] AND len(l.parts) = 9
+  QUALIFY row_number() OVER (PARTITION BY l.pkey ORDER BY equal_parts DESC, k.last DESC, k.current_pkey) = 1
+)
+SELECT r.pkey, r.occupancy_date, r.pred_time, r.pred_occupied, r.pred_lower_80, r.pred_upper_80, r.model_name, r.horizon_day, r.pred_time_dt,
+  b.current_pkey, b.equal_parts
+FROM ranked r LEFT JOIN best b USING (pkey)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheltercast.functions import parse_run_time, try_parse_run_time
@@ -120,3 +120,22 @@ def orphan_prediction_keys(log: DataFrame, flagged: DataFrame) -> DataFrame:
         )
     )
     return per_key.join(produced, ["pkey"], "left_anti")
+
+
+def rekey_predictions(ranked: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Every prediction with the entity key that the current build gives its program.
+
+    Of a program's current keys, the one that agrees with the logged key in most of the
+    nine parts counts; then the one reported last, then the first in code point order.
+    """
+    def parts(key: str) -> Column:
+        found = F.split(key, "-", -1)
+        return F.when(F.size(found) == 9, found)
+
+    current = encoded.where(F.col("pkey").isNotNull()).groupBy(F.col("pkey").alias("current_pkey")).agg(F.max("occupancy_date").alias("last"))
+    current = current.withColumn("now", parts("current_pkey")).withColumn("program", F.col("now")[3])
+    logged = ranked.select("pkey").distinct().withColumn("then", parts("pkey")).withColumn("program", F.col("then")[3])
+    equal = F.size(F.filter(F.zip_with("then", "now", lambda a, b: a == b), lambda same: same)).cast("long")
+    best = F.min(F.struct((-equal).alias("less"), F.date_diff(F.lit("9999-01-01").cast("date"), "last"), "current_pkey")).alias("best")
+    found = logged.join(current, "program").groupBy("pkey").agg(best).select("pkey", "best.current_pkey", (-F.col("best.less")).alias("equal_parts"))
+    return ranked.drop("pred_rank").join(found, "pkey", "left")

@@ -124,3 +124,28 @@ def program_month_overlap(months: DataFrame) -> DataFrame:
         "month_a", "month_b", F.theta_sketch_estimate("a").alias("programs_a"), F.theta_sketch_estimate("b").alias("programs_b"),
         F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("programs_both"),
     )
+
+
+def occupancy_outlook(records: DataFrame, vacancies: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Places expected to be occupied on the coming nights per program, sector and city, in figures that add up.
+
+    Programs are those that reported a count in the last eight nights.  Each takes its
+    forecast, or else the mean of those counts; sectors and the city are sums of programs.
+    """
+    last_night = records.agg(F.max("occupancy_date")).scalar()
+    counts = records.where(F.col("occupied").isNotNull() & (F.col("occupancy_date") >= F.date_sub(last_night, 7))).groupBy("program_id", "occupancy_date").agg(F.sum("occupied").alias("occupied"))
+    sectors = records.groupBy("program_id").agg(F.max_by(F.struct(F.lower(F.trim("sector")).alias("sector")), F.struct("occupancy_date", "x_id")).alias("newest"))
+    usual = counts.groupBy("program_id").agg(F.avg("occupied").alias("usual")).join(sectors, "program_id").select("program_id", "newest.sector", "usual")
+    nights = horizon.agg(F.sort_array(F.collect_list("occupancy_date"))).scalar()
+    forecasts = vacancies.where(F.col("expected_occupied").isNotNull()).select("program_id", "occupancy_date", "expected_occupied")
+    programs = usual.withColumn("occupancy_date", F.explode(nights)).join(forecasts, ["program_id", "occupancy_date"], "left").select(
+        F.lit("program").alias("level"), "sector", "program_id", "occupancy_date", F.coalesce("expected_occupied", "usual").alias("expected_occupied"),
+        F.lit(1).cast("long").alias("programs"), F.when(F.col("expected_occupied").isNotNull(), 1).otherwise(0).cast("long").alias("forecast_programs"),
+    )
+
+    def summed(level: str, *by: str) -> DataFrame:
+        sums = programs.groupBy(*by, "occupancy_date").agg(*[F.sum(c).alias(c) for c in ("expected_occupied", "programs", "forecast_programs")])
+        return sums.withColumn("level", F.lit(level))
+
+    sums = summed("sector", "sector").unionByName(summed("city"), allowMissingColumns=True)
+    return programs.unionByName(sums, allowMissingColumns=True)

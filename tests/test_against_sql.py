@@ -53,6 +53,8 @@ CASES = {
     "predictions_with_attributes": (jobs.predictions_with_attributes, q.PREDICTIONS_WITH_ATTRIBUTES_SQL),
     "complete_station_weather": (jobs.complete_station_weather, q.COMPLETE_STATION_WEATHER_SQL),
     "silent_programs_stream": (jobs.silent_programs_stream, q.SILENT_PROGRAMS_SQL),
+    "occupancy_outlook": (jobs.occupancy_outlook, q.OCCUPANCY_OUTLOOK_SQL),
+    "rekey_predictions": (jobs.rekey_predictions, q.REKEY_PREDICTIONS_SQL),
     "clean_occupancy_stream": (jobs.clean_occupancy_stream, q.CLEAN_OCCUPANCY_SQL),
     "station_weather_stream": (jobs.station_weather_stream, q.STATION_WEATHER_SQL),
     "program_coverage_stream": (jobs.program_coverage_stream, q.PROGRAM_COVERAGE_SQL),

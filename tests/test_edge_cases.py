@@ -239,3 +239,23 @@ def test_split_weather_join_equals_plain_join(spark):
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     day2 = [r for r in split.collect() if r.occupancy_date == start + dt.timedelta(days=2) and r.pkey]
     assert [(r.temp_min, r.temp_max) for r in day2] == [(1.5, 7.0)]
+
+
+def test_outlook_adds_up(spark):
+    """Made-up counts: program 1 has a forecast for one night, program 2 none, program 3 reported too long ago."""
+    from sheltercast.plans.programs import occupancy_outlook
+
+    day = lambda n: dt.date(2023, 11, n)
+    records = spark.createDataFrame(
+        [(1, day(14), 1, "Men", 10), (2, day(13), 1, "Men", 20), (3, day(14), 2, " men", 4), (4, day(6), 3, "Women", 9)],
+        "x_id long, occupancy_date date, program_id long, sector string, occupied long",
+    )
+    vacancies = spark.createDataFrame([(1, day(15), 12.5), (3, day(15), 99.0)], "program_id long, occupancy_date date, expected_occupied double")
+    horizon = spark.createDataFrame([(day(15),), (day(16),)], "occupancy_date date")
+    found = {(r.level, r.sector, r.program_id, r.occupancy_date.day): tuple(r)[4:] for r in occupancy_outlook(records, vacancies, horizon).collect()}
+    assert found == {
+        ("program", "men", 1, 15): (12.5, 1, 1), ("program", "men", 1, 16): (15.0, 1, 0),
+        ("program", "men", 2, 15): (4.0, 1, 0), ("program", "men", 2, 16): (4.0, 1, 0),
+        ("sector", "men", None, 15): (16.5, 2, 1), ("sector", "men", None, 16): (19.0, 2, 0),
+        ("city", None, None, 15): (16.5, 2, 1), ("city", None, None, 16): (19.0, 2, 0),
+    }
