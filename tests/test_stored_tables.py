@@ -1,4 +1,4 @@
-"""Stored tables and the keyed stream sink survive writes that fail."""
+"""Stored tables and the batches of a stream survive writes that fail."""
 
 import glob
 import os
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sheltercast import jobs
 from sheltercast.sources.layers import Warehouse
-from sheltercast.streaming import common
-from sheltercast.streaming.common import read_keyed, upsert_by_key
+from sheltercast.streaming.common import BATCH_COLUMN, store_batch
 
 
 def _rows(df):
@@ -20,33 +19,38 @@ def _batch(spark, keys, value):
     return spark.createDataFrame([(k, value) for k in keys], "k long, v string").repartition(3)
 
 
-def test_upserts_keep_other_keys_and_repeat_safely(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+def _newest(spark, path):
+    return spark.read.parquet(path).groupBy("k").agg(F.max_by("v", BATCH_COLUMN).alias("v"))
+
+
+def test_batches_keep_other_keys_and_repeat_safely(spark, tmp_path):
     path = str(tmp_path / "table")
-    assert read_keyed(spark, path, ["k"]) is None
-    upsert_by_key(_batch(spark, [*range(50), None], "a"), path, 0, ["k"])
-    upsert_by_key(_batch(spark, [1, 2, None], "b"), path, 1, ["k"])
+    store_batch(_batch(spark, [*range(50), None], "a"), path, 0)
+    store_batch(_batch(spark, [1, 2, None], "b"), path, 1)
     for _ in range(2):
-        upsert_by_key(_batch(spark, [2, 70], "c"), path, 2, ["k"])
+        store_batch(_batch(spark, [2, 70], "c"), path, 2)
     want = {**{k: "a" for k in range(50)}, 1: "b", 2: "c", 70: "c"}
-    assert _rows(read_keyed(spark, path, ["k"])) == [(False, 0, "b"), *((True, k, want[k]) for k in sorted(want))]
+    assert _rows(_newest(spark, path)) == [(False, 0, "b"), *((True, k, want[k]) for k in sorted(want))]
+    assert spark.read.parquet(path).count() == 51 + 3 + 2
 
 
 def test_unfinished_write_is_not_read(spark, tmp_path):
     path = str(tmp_path / "table")
-    upsert_by_key(_batch(spark, range(20), "a"), path, 0, ["k"])
-    upsert_by_key(_batch(spark, range(5), "b"), path, 1, ["k"])
-    (tmp_path / "table" / "batch-000000000001" / "_SUCCESS").rename(tmp_path / "marker")
-    assert {r.v for r in read_keyed(spark, path, ["k"]).collect()} == {"a"}
+    store_batch(_batch(spark, range(20), "a"), path, 0)
+    broken = F.when(F.col("k") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("v"))
+    for batch_id in (0, 1):
+        with pytest.raises(Exception):
+            store_batch(_batch(spark, range(5), "b").withColumn("v", broken), path, batch_id)
+        assert _rows(_newest(spark, path)) == [(True, k, "a") for k in range(20)]
 
 
 def test_unreadable_file_stops_the_read(spark, tmp_path):
     path = str(tmp_path / "table")
-    upsert_by_key(_batch(spark, range(20), "a"), path, 0, ["k"])
-    broken = glob.glob(f"{path}/batch-000000000000/part-*")[0]
+    store_batch(_batch(spark, range(20), "a"), path, 0)
+    broken = glob.glob(f"{path}/{BATCH_COLUMN}=0/part-*")[0]
     os.truncate(broken, 10)
     with pytest.raises(Exception):
-        read_keyed(spark, path, ["k"]).collect()
+        _newest(spark, path).collect()
 
 
 def test_failed_replace_keeps_the_table(spark):
