@@ -2,36 +2,40 @@
 
 The model mixes maximum-likelihood estimates by deleted interpolation.  A word's
 probability mixes how often it follows the two words before it, how often it follows
-the last of them, its share of the training tokens, and how it is spelled.  Spelling
-mixes byte n-grams of orders 1 to 3.  Words that training lacks are one event, which gets
-what spelling leaves over; how likely it is depends on the words before.  The weights depend on how often the context was seen; they are learned by
-expectation-maximisation on counts from which the event that is predicted has been held
-out.
-
-The spelling model knows 63 frequent bytes and one symbol for all others, so it has at
-most 64^3 n-grams and fits in every task.  Counts of words, pairs and triples have no
-bound; they stay distributed and meet the documents' triples in a join.
+the last of them, its share of the training tokens, and an equal share for every known
+word and for the one event that stands for all unknown words.  The weights depend on how
+often the longest known context was seen; expectation-maximisation learns them on counts
+from which the token that is predicted has been held out.
+
+Nearly every three words in a row are new, so texts stay where they are and only counts
+move.  Texts are dealt into chunks.  Each chunk sends every different n-gram once, as a
+hash with its count, to the task that adds up that range of hashes, and gets the totals
+back in the same order.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheltercast.llm.bpe import piece_hashes, spread
+from sheltercast.llm.bpe import piece_hashes
 from sheltercast.llm.common import NO_ID, integers, stored, text_buffer
 
-ORDER, SYMBOLS, BUCKETS = 3, 64, 24
 ROUNDS = 30
-#: Bytes of text handled at a time, and occurrences a task holds before it sums them up.
-AT_ONCE, HELD = 1 << 22, 1_000_000
-#: Documents whose sums are put together at once, about.
-GROUP = 2_000
+#: Bytes of text whose words are cut at a time, in a chunk, and for each range of hashes.
+AT_ONCE, CHUNK, RANGE = 1 << 22, 1 << 23, 1 << 23
+#: Bits of a hash that are kept: among 10^12 n-grams, one in 70,000 shares its hash.
+BITS = 56
+#: Levels of how often a context was seen, each twice the one before.
+LEVELS = 24
+#: Steps per factor of ten, and most steps either way, to which estimates are rounded for learning weights.
+STEPS, MOST = 20, 240
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -71,59 +75,115 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_grams(words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every word of some whole texts: the word before, their pair, the pair before and the triple.
+def word_grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of some whole texts: its pair with the word before, the triple, and whether it opens a text.
 
-    Before a text's first word stands an end.  No pair stands before it, so the triple
-    takes that place: it equals no pair.
+    Before a text's first word stands an end.  No triple ends there; the pair takes its place.
     """
-    before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))[: len(words)]
+    before = np.roll(words, 1)
     pair = joined(before, words)
-    context = np.concatenate((np.zeros(1, np.uint64), pair[:-1]))[: len(words)]
     first = before == 0
-    triple = joined(np.where(first, np.uint64(0), context), words)
-    return before, pair, np.where(first, triple, context), triple
+    return pair, np.where(first, pair, joined(np.roll(pair, 1), words)), first
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        trains = integers(batch.column("trains"))
-        for begin, part, text, hashes, starts, stops in batch_words(*text_buffer(batch.column("text"))):
-            words, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-            sizes = (stops - starts)[first]
-            letters, ends = part[spread(starts[first], sizes)], np.concatenate(([0], np.cumsum(sizes)))
-            count = np.bincount(same, trains[begin + text], minlength=len(words)).astype(np.int64)
-            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), spelled.cast(pa.binary()), pa.array(count)], names=["word", "spelled", "n"])
-
-
-def _counted(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Different pairs (order 2) or triples (3): key, context, the key without its oldest word, and occurrences in training."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            trains = integers(batch.column("trains"))
-            for begin, _, text, words, _, _ in batch_words(*text_buffer(batch.column("text"))):
-                before, pair, context, triple = word_grams(words)
-                key, context, rest = (pair, before, words) if order == 2 else (triple, context, pair)
-                keys, first, same = np.unique(key, return_index=True, return_inverse=True)
-                count = np.bincount(same, trains[begin + text], minlength=len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, context[first], rest[first], count)], names=["gram", "before", "rest", "n"])
-
-    return counted
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Triples of every text and how often it has them."""
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed; small ones take little room."""
+    return pa.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(packs: pa.ChunkedArray, sizes: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers behind each of some packs."""
+    planes = (np.frombuffer(pa.decompress(p.as_buffer(), 8 * n.as_py(), codec="zstd"), np.uint8).reshape(8, -1) for p, n in zip(packs, sizes))
+    return [np.ascontiguousarray(p.T).view(np.uint64)[:, 0] for p in planes]
+
+
+class ChunkWords:
+    """Words and n-grams of a chunk of texts.
+
+    ``keys`` are the different n-grams in order, words odd and longer ones even; ``place``
+    has a row each for words, pairs and triples and says which key every token has.
+    """
+
+    def __init__(self, texts: pa.Table):
+        column = pa.concat_arrays([c.cast(pa.large_binary()) for c in texts.column("text").chunks])
+        found = [(begin + text, words) for begin, _, text, words, _, _ in batch_words(*text_buffer(column))]
+        self.text, words = (np.concatenate(x) for x in zip(*found))
+        pair, triple, self.first = word_grams(words)
+        self.trains = integers(texts.column("trains"))[self.text] > 0
+        grams = (np.concatenate((words, pair, triple)) >> np.uint64(64 - BITS)) << np.uint64(1)
+        grams[: len(words)] |= np.uint64(1)
+        order = np.argsort(grams)
+        grams = grams[order]
+        new = np.concatenate(([True], grams[1:] != grams[:-1]))
+        self.keys = grams[new]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        self.place = place.reshape(3, -1)
+
+    def counts(self) -> np.ndarray:
+        """How often the chunk's training texts have each key."""
+        some = np.concatenate((self.trains, self.trains, self.trains & ~self.first))
+        return np.bincount(self.place.ravel()[some], minlength=len(self.keys))
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a chunk number; a chunk holds texts of one task, up to ``CHUNK`` bytes and one text more."""
+    size = 0
     for batch in batches:
-        ids = integers(batch.column("id"))
-        for begin, _, text, words, _, _ in batch_words(*text_buffer(batch.column("text"))):
-            triple = word_grams(words)[-1]
-            order = np.lexsort((triple, text))
-            text, triple = text[order], triple[order]
-            first = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (triple[1:] != triple[:-1]))))
-            times = np.diff(np.append(first, len(text))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(triple[first].view(np.int64)), pa.array(ids[begin + text[first]]), pa.array(times)], names=["gram", "id", "times"])
+        _, offsets = text_buffer(batch.column("text"))
+        starts = offsets - offsets[0] + size
+        size = int(starts[-1])
+        chunk = (integers(batch.column("task")).astype(np.int64) << 32) + starts[:-1] // CHUNK
+        columns = [batch.column("id"), batch.column("trains"), batch.column("text"), pa.array(np.diff(starts)), pa.array(chunk)]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "trains", "text", "size", "chunk"])
+
+
+def _sent(ranges: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """A chunk's n-grams and their counts, one row for each range of hashes."""
+    width = (2 << BITS) // ranges + 1
+
+    def sent(key: tuple, texts: pa.Table) -> pa.Table:
+        words = ChunkWords(texts)
+        counts = words.counts()
+        cuts = np.searchsorted(words.keys, np.arange(ranges + 1, dtype=np.uint64) * np.uint64(width))
+        rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        columns = {
+            "range": pa.array([i for i, _, _ in rows], pa.int32()),
+            "chunk": pa.array([key[0].as_py()] * len(rows), pa.int64()),
+            "size": pa.array([b - a for _, a, b in rows], pa.int64()),
+            "keys": pa.array([packed(np.diff(words.keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+            "counts": pa.array([packed(counts[a:b]) for _, a, b in rows], pa.binary()),
+        }
+        return pa.table(columns)
+
+    return sent
+
+
+def _totals(sent: pa.Table) -> pa.Table:
+    """Totals over all chunks for one range of hashes, sent back to each chunk in its own order.
+
+    The first row also says how many words have each total.
+    """
+    keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in unpacked(sent.column("keys"), sent.column("size"))])
+    counts = np.concatenate(unpacked(sent.column("counts"), sent.column("size")))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    total = np.add.reduceat(counts[order], starts)
+    back = np.empty(len(order), np.uint64)
+    back[order] = np.repeat(total, np.diff(np.append(starts, len(order))))
+    times, words = np.unique(total[(keys[starts] & np.uint64(1) > 0) & (total > 0)], return_counts=True)
+    ends = np.cumsum(integers(sent.column("size")))[:-1]
+    rest = [None] * (sent.num_rows - 1)
+    return pa.table(
+        {
+            "range": sent.column("range"),
+            "chunk": sent.column("chunk"),
+            "size": sent.column("size"),
+            "totals": pa.array([packed(x) for x in np.split(back, ends)], pa.binary()),
+            "seen": pa.array([[{"times": t, "words": w} for t, w in zip(times.tolist(), words.tolist())], *rest], pa.list_(pa.struct({"times": pa.int64(), "words": pa.int64()}))),
+        }
+    )
 
 
 def mixture(parts: np.ndarray, weights: np.ndarray, bucket: np.ndarray, buckets: int) -> np.ndarray:
@@ -137,179 +197,94 @@ def mixture(parts: np.ndarray, weights: np.ndarray, bucket: np.ndarray, buckets:
     return mixed
 
 
-class Spelling:
-    """Byte n-grams of words, from counts of the longest ones."""
-
-    def __init__(self, byte_counts: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-        frequent = np.argsort(-byte_counts, kind="stable")[: SYMBOLS - 2]
-        self.symbol = np.full(256, SYMBOLS - 1)
-        self.symbol[frequent] = np.arange(1, SYMBOLS - 1)
-        rare = np.bincount(self.symbol, byte_counts + 1.0, minlength=SYMBOLS)
-        self.within = np.where(self.symbol == SYMBOLS - 1, (byte_counts + 1.0) / rare[-1], 1.0)
-        self.tables = []
-        for order in range(1, ORDER + 1):
-            keys, same = np.unique(grams % SYMBOLS**order, return_inverse=True)
-            total = np.bincount(same, counts, minlength=len(keys))
-            contexts, at = np.unique(keys // SYMBOLS, return_inverse=True)
-            self.tables.append((keys, total, contexts, np.bincount(at, total, minlength=len(contexts))))
-        parts, bucket = self._estimates(grams, 1)
-        self.weights = mixture(parts, counts.astype(float), bucket, BUCKETS)
-
-    def _estimates(self, grams: np.ndarray, held_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """Estimates of every order for grams (oldest symbol first), without ``held_out`` of each, and the context's bucket."""
-        parts, seen = [np.full(len(grams), 1 / SYMBOLS)], np.zeros(len(grams))
-        for order, (keys, total, contexts, sums) in enumerate(self.tables, 1):
-            gram = grams % SYMBOLS**order
-            a, b = (np.minimum(np.searchsorted(k, g), max(len(k) - 1, 0)) for k, g in ((keys, gram), (contexts, gram // SYMBOLS)))
-            if not len(keys):
-                parts.append(np.zeros(len(grams)))
-                continue
-            n = np.where(keys[a] == gram, total[a], 0) - held_out
-            seen = np.where(contexts[b] == gram // SYMBOLS, sums[b], 0) - held_out
-            parts.append(np.maximum(n, 0) / np.maximum(seen, 1))
-        return np.stack(parts, 1), np.minimum(np.log2(np.maximum(seen, 0) + 1).astype(int), BUCKETS - 1)
-
-    def log10(self, letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log probability of every word, its end included."""
-        grams, word = spelled_grams(self.symbol[letters], ends)
-        parts, bucket = self._estimates(grams, 0)
-        score = np.log10((parts * self.weights[bucket]).sum(1))
-        return np.bincount(word, score, minlength=len(ends) - 1) + np.bincount(
-            np.repeat(np.arange(len(ends) - 1), np.diff(ends)), np.log10(self.within[letters]), minlength=len(ends) - 1
-        )
-
-
-def spelled_grams(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at every symbol and at every word's end (symbol 0), and its word."""
-    sizes = np.diff(ends) + 1
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.cumsum(sizes) - 1
-    padded = np.zeros(len(word), np.int64)
-    letter = np.ones(len(word), bool)
-    letter[at] = False
-    padded[letter] = symbols
-    depth = np.arange(len(word)) - np.repeat(at - sizes + 1, sizes)
-    grams = padded.copy()
-    for back in range(1, ORDER):
-        before = np.zeros(len(word), np.int64)
-        before[back:] = padded[:-back]
-        grams += np.where(depth >= back, before, 0) * SYMBOLS**back
-    return grams, word
-
-
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for batch in batches:
-        total += np.bincount(text_buffer_bytes(batch.column("spelled"))[0], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["gram", "n"])
-
+class Estimates:
+    """What a chunk's tokens are judged by, from the totals sent back to it."""
 
-def text_buffer_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that the column's own rows cover, and where each row's begin among them."""
-    data, offsets = text_buffer(column)
-    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _grams(symbol: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            letters, ends = text_buffer_bytes(batch.column("spelled"))
-            keys, counts = np.unique(spelled_grams(symbol[letters], ends)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["gram", "n"])
-
-    return grams
-
-
-def learn_spelling(words: DataFrame) -> Spelling:
-    """The spelling model of different words (column ``spelled``); at most 64^3 counts are read."""
-
-    def table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = df.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-        return tuple(found.column(c).to_numpy().astype(np.int64) for c in ("gram", "n"))
+    def __init__(self, texts: pa.Table, totals: pa.Table):
+        self.words = ChunkWords(texts)
+        totals = totals.sort_by("range")
+        total = np.concatenate(unpacked(totals.column("totals"), totals.column("size"))).astype(np.int64)
+        self.n, self.pairs, self.triples = total[self.words.place]
+        # a context is followed by a word or an end, so it was seen as often as it was counted itself
+        self.after_word = np.roll(self.n, 1)
+        self.after_pair = np.where(self.words.first, 0, np.roll(self.pairs, 1))
 
-    gram, n = table(words.select("spelled").mapInArrow(_byte_counts, "gram long, n long"))
-    byte_counts = np.bincount(gram, n, minlength=256)
-    symbol = Spelling(byte_counts, np.zeros(0, np.int64), np.zeros(0, np.int64)).symbol
-    return Spelling(byte_counts, *table(words.select("spelled").mapInArrow(_grams(symbol), "gram long, n long")))
+    def shares(self, unigram: Unigram, held: int) -> tuple[np.ndarray, np.ndarray]:
+        """Shares after two words, after one and alone, as if ``held`` occurrences had not been seen, and the context's level."""
+        two, one = self.after_pair - held, self.after_word - held
+        shares = [np.where(seen > 0, np.maximum(n - held, 0) / np.maximum(seen, 1), 0.0) for n, seen in ((self.triples, two), (self.pairs, one))]
+        return np.stack([*shares, unigram.share(self.n, held)], 1), context_level(two, one)
 
 
-SUMS = ("n_tokens", "n_known", "base_score", "score")
+def context_level(two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Level of the longest context that was seen: of two words, else of one (from LEVELS + 1), else 0."""
+    longest = np.where(two > 0, two, one)
+    level = 1 + np.minimum(np.log2(np.maximum(longest, 1)).astype(int), LEVELS - 1)
+    return np.where(two > 0, level, np.where(one > 0, level + LEVELS, 0))
 
 
-def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Different ids and the sums of their values."""
-    ids, *values = (np.concatenate(x) for x in zip(*rows))
-    docs, same = np.unique(ids, return_inverse=True)
-    return docs, *(np.bincount(same, v, minlength=len(docs)) for v in values)
+class Unigram:
+    """Shares of single words: of ``tokens`` in training, mixed with an equal share for each of ``kinds`` words and the unknown."""
 
+    def __init__(self, tokens: int, kinds: int, times: np.ndarray, weights: np.ndarray):
+        self.tokens, self.kinds, self.own = tokens, kinds, 0.0
+        if tokens:
+            parts = np.stack(((times - 1) / max(tokens - 1, 1), np.full(len(times), 1 / (kinds + 1))), 1)
+            self.own = float(mixture(parts, weights, np.zeros(len(times), int), 1)[0, 0])
 
-def _partial_sums(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents' sums over the triples that meet in this task, as one row of lists for each group of documents."""
+    def share(self, n: np.ndarray, held: int) -> np.ndarray:
+        return self.own * np.maximum(n - held, 0) / max(self.tokens - held, 1) + (1 - self.own) / (self.kinds + 1)
 
-    def out(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        docs, *sums = _summed(rows)
-        group = ((docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        some, first = np.unique(group[order], return_index=True)
-        ends = np.append(first, len(order)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (docs, *sums)]
-        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int64)), *lists], names=["group", "id", *SUMS])
+    def base(self, n: np.ndarray) -> np.ndarray:
+        return np.log10((n + 0.5) / (self.tokens + 0.5 * (self.kinds + 1)))
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[np.ndarray, ...]] = []
-        waiting = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, times, known, base, score = (integers(batch.column(c)) for c in ("id", "times", "known", "base", "score"))
-            rows.append((ids, times.astype(float), times * known, times * base, times * score))
-            waiting += len(ids)
-            if waiting > HELD:
-                yield out(rows)
-                rows, waiting = [], 0
-        if rows:
-            yield out(rows)
 
-    return sums
+def _events(unigram: Unigram) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Training tokens by level and by how their shares compare with the single word's, rounded."""
 
+    def events(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        found = Estimates(texts, totals)
+        shares, level = (x[found.words.trains] for x in found.shares(unigram, 1))
+        ratio = np.log10(np.maximum(shares[:, :2], 1e-300) / shares[:, 2:])
+        step = np.where(shares[:, :2] > 0, np.clip(np.rint(ratio * STEPS), -MOST, MOST) + MOST + 1, 0).astype(np.int64)
+        event, n = np.unique((level * 1000 + step[:, 0]) * 1000 + step[:, 1], return_counts=True)
+        return pa.table({"event": event, "n": n})
 
-def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document; all lists of its group are in this task."""
-    rows: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        if batch.num_rows:
-            rows.append(tuple(integers(batch.column(c).flatten()) for c in ("id", *SUMS)))
-            rows = [_summed(rows)]
-    if rows:
-        docs, tokens, known, base, score = rows[0]
-        arrays = [docs, np.rint(tokens).astype(np.int64), np.rint(known).astype(np.int64), base, score]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["id", *SUMS])
+    return events
 
 
-def _bucket(seen: Column) -> Column:
-    return F.least(F.floor(F.log2(F.greatest(seen, F.lit(0)) + 1)), F.lit(BUCKETS - 1)).cast("int")
+def context_weights(event: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For every level, the weights of the shares after two words, after one and alone."""
+    steps = np.stack((event // 1000 % 1000, event % 1000), 1)
+    parts = np.where(steps > 0, 10.0 ** ((steps - MOST - 1) / STEPS), 0.0)
+    weights = mixture(np.column_stack((parts, np.ones(len(event)))), n.astype(float), event // 1_000_000, 1 + 2 * LEVELS)
+    weights[LEVELS + 1 :, 0] = 0  # contexts that were not seen have no share to give
+    weights[0, :2] = 0
+    return weights / weights.sum(1, keepdims=True)
 
 
-def interpolated(grams: DataFrame) -> DataFrame:
-    """``grams`` with log probabilities ``score`` and ``held``, the latter as if one occurrence had not been seen.
+def _scores(unigram: Unigram, weights: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def scores(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        found = Estimates(texts, totals)
+        shares, level = found.shares(unigram, 0)
+        score = np.log10((shares * weights[level]).sum(1))
+        text, rows = found.words.text, texts.num_rows
+        sums = {"base_score": np.bincount(text, unigram.base(found.n), minlength=rows), "score": np.bincount(text, score, minlength=rows)}
+        tokens, known = (np.bincount(x, minlength=rows) for x in (text, text[found.n > 0]))
+        return pa.table({"id": texts.column("id"), "n_tokens": tokens, "n_known": known, **sums})
 
-    Mixes the share of the n-gram (seen ``n`` times) in its context (seen ``context``
-    times) with the log probabilities ``low`` and ``low_held`` of the next shorter one.
-    """
-    n, context = F.col("n"), F.col("context")
-    # own share against the shorter n-gram's probability, one occurrence held out: a few thousand steps a bucket
-    ratio = F.when(n > 1, F.round((F.col("low_held") - F.log10((n - 1) / (context - 1))) * 20) / 20)
-    steps = grams.where("n > 0").groupBy(_bucket(context - 1).alias("bucket"), F.greatest(F.least(ratio, F.lit(60.0)), F.lit(-60.0)).alias("r"))
-    steps = steps.agg(F.sum("n").alias("n")).collect()
-    parts = np.array([(0.0, 1.0) if s["r"] is None else (1.0, 10.0 ** s["r"]) for s in steps]).reshape(-1, 2)
-    weights = mixture(parts, np.array([float(s["n"]) for s in steps]), np.array([s["bucket"] for s in steps], int), BUCKETS)
+    return scores
 
-    def mixed(n: Column, context: Column, low: Column) -> Column:
-        own, rest = (F.get(F.array(*[F.lit(float(w)) for w in weights[:, k]]), _bucket(context)) for k in (0, 1))
-        both = F.log10(own * n / context + rest * F.pow(F.lit(10.0), low))
-        return F.when(context <= 0, low).when(n > 0, both).otherwise(F.log10(rest) + low)
 
-    return grams.withColumns({"score": mixed(n, context, F.col("low")), "held": mixed(n - 1, context - 1, F.col("low_held"))})
+@contextmanager
+def _dealt(df: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """``df`` as a table dealt out by chunk, so that its chunks meet others without moving; dropped afterwards."""
+    name = f"text_scores_{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").bucketBy(buckets, "chunk").saveAsTable(name)
+    try:
+        yield df.sparkSession.table(name)
+    finally:
+        df.sparkSession.sql(f"DROP TABLE {name}")
 
 
 def held_out(id_column: Column, folds: int = 5, fold: int = 1) -> Column:
@@ -326,46 +301,34 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     and ``score`` (this model).
 
     A null text has only its end.  Rows that share an id are scored as one document; rows
-    without an id are one document too, used in training.  An empty table stays empty.
+    without an id are one document too, used in training.  A text of any length is scored
+    whole, in one task.  An empty table stays empty.
     """
+    spark = docs.sparkSession
     texts = docs.select(
         F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(docs[text_column], F.lit("")).alias("text"),
         (~held_out(docs[id_column])).cast("int").alias("trains"),
-    )
-    words = stored(texts.mapInArrow(_vocabulary, "word long, spelled binary, n long").groupBy("word").agg(F.first("spelled").alias("spelled"), F.sum("n").alias("n")))
-    tokens, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    spelling = learn_spelling(words.where("n > 0"))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = spelling.log10(*text_buffer_bytes(batch.column("spelled")))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(score)], names=["gram", "n", "low"])
-
-    spelled = stored(words.mapInArrow(spell, "gram long, n long, low double"))
-    left = max(1 - (spelled.where("n > 0").agg(F.sum(F.pow(F.lit(10.0), "low"))).first()[0] or 0.0), 1e-6)
-    spelled = spelled.withColumn("low", F.when(F.col("n") > 0, F.col("low")).otherwise(math.log10(left)))
-    shorter = interpolated(spelled.withColumns({"context": F.lit(int(tokens)), "low_held": F.col("low"), "n_word": F.col("n")}))
-    for order in (2, 3):
-        # a context is followed by a word or an end, so it was seen as often as it was counted itself
-        contexts = shorter.select(F.col("gram").alias("before"), F.col("n").alias("context"))
-        rests = shorter.select(F.col("gram").alias("rest"), "n_word", F.col("score").alias("low"), F.col("held").alias("low_held"))
-        grams = texts.mapInArrow(_counted(order), "gram long, before long, rest long, n long")
-        grams = grams.groupBy("gram").agg(F.first("before").alias("before"), F.first("rest").alias("rest"), F.sum("n").alias("n"))
-        grams = grams.join(rests, "rest").join(contexts, "before", "left")
-        shorter = interpolated(stored(grams.select("gram", "n", F.coalesce("context", F.lit(0)).alias("context"), "n_word", "low", "low_held")))
-    scored = shorter.select(
-        "gram",
-        (F.col("n_word") > 0).cast("int").alias("known"),
-        F.log10((F.col("n_word") + 0.5) / F.lit(tokens + 0.5 * (kinds + 1))).alias("base"),
-        "score",
-    )
-    met = texts.mapInArrow(_occurrences, "gram long, id long, times int").join(scored, "gram")
-    groups = docs.count() // GROUP + 1
-    lists = ", ".join(f"{c} array<double>" for c in SUMS)
-    parts = met.select("id", "times", "known", "base", "score").mapInArrow(_partial_sums(groups), f"group long, id array<long>, {lists}")
-    sums = parts.repartition("group").mapInArrow(_whole_sums, "id long, n_tokens long, n_known long, base_score double, score double")
+        F.spark_partition_id().alias("task"),
+    ).mapInArrow(_in_chunks, "id long, trains int, text string, size long, chunk long")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _dealt(texts, buckets) as texts:
+        ranges = (texts.agg(F.sum("size")).first()[0] or 0) // RANGE + 1
+        texts = texts.select("chunk", "id", "trains", "text")
+        sent = texts.groupBy("chunk").applyInArrow(_sent(ranges), "range int, chunk long, size long, keys binary, counts binary")
+        totals = sent.groupBy("range").applyInArrow(
+            _totals, "range int, chunk long, size long, totals binary, seen array<struct<times: long, words: long>>"
+        )
+        with _dealt(totals.repartition(buckets, "chunk"), buckets) as totals:
+            seen = totals.select(F.inline("seen"))
+            steps = seen.groupBy(F.round(F.log2("times") * 20)).agg(F.sum(F.col("times") * F.col("words")).alias("n"), F.sum("words").alias("words")).toArrow()
+            n, words = (integers(steps.column(c)).astype(np.int64) for c in ("n", "words"))
+            unigram = Unigram(int(n.sum()), int(words.sum()), n / np.maximum(words, 1), n.astype(float))
+            met = texts.groupBy("chunk").cogroup(totals.drop("seen").groupBy("chunk"))
+            events = met.applyInArrow(_events(unigram), "event long, n long").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
+            weights = context_weights(*(integers(events.column(c)).astype(np.int64) for c in ("event", "n")))
+            scored = met.applyInArrow(_scores(unigram, weights), "id long, n_tokens long, n_known long, base_score double, score double")
+            sums = stored(scored.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
     own = F.when(F.col("id") != NO_ID, F.col("id"))
-    return sums.select(
-        own.alias(id_column), held_out(own).alias("held_out"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    train_tokens = F.lit(unigram.tokens).cast("long").alias("train_tokens")
+    return sums.select(own.alias(id_column), held_out(own).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")

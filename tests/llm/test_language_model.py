@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter
 
+from sheltercast.llm import language_model
 from sheltercast.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, score string, id int"
@@ -43,23 +44,70 @@ def test_base_matches_brute_force_and_model_beats_it(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_probabilities_add_up():
-    import numpy as np
-
-    from sheltercast.llm.language_model import Spelling, spelled_grams
-
-    letters = np.frombuffer(b"abbaabab", np.uint8)
-    ends = np.array([0, 2, 5, 8])
-    counts = np.bincount(letters, minlength=256)
-    symbol = Spelling(counts, np.zeros(0, int), np.zeros(0, int)).symbol
-    model = Spelling(counts, *np.unique(spelled_grams(symbol[letters], ends)[0], return_counts=True))
-    one = np.arange(256, dtype=np.uint8)
-    nothing = 10 ** model.log10(np.zeros(0, np.uint8), np.array([0, 0]))[0]
-    # a first byte of any kind, or none: each one-byte word's probability without that of its end
-    grams = spelled_grams(model.symbol[one], np.arange(257))[0].reshape(256, 2)[:, 0]
-    parts, bucket = model._estimates(grams, 0)
-    first = (parts * model.weights[bucket]).sum(1) * model.within
-    assert abs(first.sum() + nothing - 1) < 1e-6
+def mixed(events, parts):
+    """Weights of ``parts`` estimates for the events of one level, by expectation-maximisation."""
+    weights = [1 / parts] * parts
+    for _ in range(30):
+        total = [1e-3] * parts
+        for e in events:
+            p = sum(w * x for w, x in zip(weights, e))
+            total = [t + w * x / p for t, w, x in zip(total, weights, e)]
+        weights = [t / sum(total) for t in total]
+    return weights
+
+
+class Model:
+    """The interpolated model over plain dictionaries, one token at a time."""
+
+    def __init__(self, texts):
+        self.seen = Counter()
+        for text in texts:
+            t = [None, *tokens(text)]
+            self.seen.update((x,) for x in t[1:])
+            self.seen.update(zip(t, t[1:]))
+            self.seen.update(zip(t, t[1:], t[2:]))
+        words = [n for g, n in self.seen.items() if len(g) == 1]
+        self.total, self.floor = sum(words), 1 / (len(words) + 1)
+        self.own, self.rest = mixed([((n - 1) / (self.total - 1), self.floor) for n in words for _ in range(n)], 2)
+        events = {}
+        for text in texts:
+            for level, parts in self.estimates(text, 1):
+                events.setdefault(level, []).append(parts)
+        self.weights = {level: mixed(e, len(e[0])) for level, e in events.items()}
+
+    def estimates(self, text, held):
+        """Level of the longest context seen and the estimates from it down to the single word."""
+        t = [None, *tokens(text)]
+        for i in range(1, len(t)):
+            parts, level = [self.own * max(self.seen[t[i],] - held, 0) / (self.total - held) + self.rest * self.floor], (0, 0)
+            for back in (1, 2)[:i]:
+                before = self.seen[tuple(t[i - back : i])] - held
+                if before > 0:
+                    parts.insert(0, max(self.seen[tuple(t[i - back : i + 1])] - held, 0) / before)
+                    level = (back, int(math.log2(before)))
+            yield level, parts
+
+    def score(self, text):
+        return sum(math.log10(sum(w * p for w, p in zip(self.weights.get(level, [1 / len(parts)] * len(parts)), parts))) for level, parts in self.estimates(text, 0))
+
+
+def test_scores_match_a_plain_model(spark, monkeypatch):
+    r = random.Random(3)
+    names = ["stone", "River", "tree", "été", "cloud", "the", "a"]
+    rows = [(i, " ".join(r.choice(names) if r.random() < 0.9 else f"w{r.randint(1, 99)}" for _ in range(r.randint(0, 60)))) for i in range(200)]
+    model = Model([t for i, t in rows if not held_out(i)])
+    monkeypatch.setattr(language_model, "RANGE", 500)  # many ranges of hashes
+    monkeypatch.setattr(language_model, "CHUNK", 900)
+    got = {x.doc_id: x.score for x in score_texts(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)).collect()}
+    # estimates are rounded to a twentieth of a factor of ten before weights are learned from them
+    assert [i for i, text in rows if not math.isclose(got[i], model.score(text), rel_tol=0.01)] == []
+    assert math.isclose(sum(got.values()), sum(model.score(text) for _, text in rows), rel_tol=0.001)
+
+
+def test_a_text_longer_than_a_chunk(spark):
+    text = " ".join(f"n{i % 40_000} of" for i in range(1_200_000))
+    got = score_texts(spark.createDataFrame([(2, text, "x", 1), (4, "of", "x", 1)], SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(2_400_001, 2_400_001, 2_400_003), (2, 2, 2_400_003)]
 
 
 def test_order_of_words_counts(spark):
