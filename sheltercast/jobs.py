@@ -306,6 +306,17 @@ def sector_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return sec.sector_weather_correlation(mon.daily_sector_occupancy(b.occupancy_shards()), b.station_weather())
 
 
+def occupancy_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How temperature, capacity, weekends and trend together explain the places occupied per sector."""
+    b = _build(spark, folder)
+    return sec.occupancy_factors(mon.daily_sector_occupancy(b.occupancy_shards()), b.station_weather())
+
+
+def occupancy_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights from which a program's occupancy stays at a different level."""
+    return prog.occupancy_level_shifts(mon.distinct_records(_build(spark, folder).occupancy_shards()))
+
+
 def forecast_vs_actual_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's newest predictions beside the nights since reported."""
     b = _build(spark, folder)

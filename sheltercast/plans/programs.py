@@ -149,3 +149,32 @@ def occupancy_outlook(records: DataFrame, vacancies: DataFrame, horizon: DataFra
 
     sums = summed("sector", "sector").unionByName(summed("city"), allowMissingColumns=True)
     return programs.unionByName(sums, allowMissingColumns=True)
+
+
+def occupancy_level_shifts(records: DataFrame, nights: int = 28, certainty: float = 7.0) -> DataFrame:
+    """Nights from which a program's occupancy stays at a different level.
+
+    Every night splits the program's reported nights into the ``nights`` before it and as
+    many from it on.  It is a shift if the two means differ by more than ``certainty``
+    standard errors and no split within ``nights`` differs more; of equal ones the first
+    counts.  Nights with fewer than that many on either side are not judged, so a shift is
+    reported once it has lasted.  Nights without occupancy are left out.
+    """
+    nightly = records.groupBy("program_id", "occupancy_date").agg(F.sum("occupied").cast("long").alias("occupied")).where("occupied is not null")
+    by_night = Window.partitionBy("program_id").orderBy("occupancy_date")
+    before, after = by_night.rowsBetween(-nights, -1), by_night.rowsBetween(0, nights - 1)
+    levels = nightly.select(
+        "program_id",
+        "occupancy_date",
+        F.when((F.count("*").over(before) == nights) & (F.count("*").over(after) == nights), F.avg("occupied").over(after) - F.avg("occupied").over(before)).alias("change"),
+        F.avg("occupied").over(before).alias("level_before"),
+        F.avg("occupied").over(after).alias("level_after"),
+        F.sqrt((F.var_samp("occupied").over(before) + F.var_samp("occupied").over(after)) / nights).alias("error"),
+    )
+    size = F.struct(F.round(F.abs("change"), 9), -F.unix_date("occupancy_date"))
+    largest = F.max(F.when(F.col("change").isNotNull(), size)).over(by_night.rowsBetween(1 - nights, nights - 1))
+    return (
+        levels.withColumn("largest", size == largest)
+        .where(F.col("largest") & (F.abs("change") > F.greatest(certainty * F.col("error"), F.lit(1e-9))))
+        .select("program_id", F.col("occupancy_date").alias("shift_date"), "level_before", "level_after", "change")
+    )
