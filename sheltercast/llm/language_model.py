@@ -2,8 +2,8 @@
 
 The model mixes maximum-likelihood estimates by deleted interpolation.  A word's
 probability mixes how often it follows the two words before it, how often it follows
-the last of them, its share of the training tokens, and an equal share for every known
-word and for the one event that stands for all unknown words.  The weights depend on how
+the last of them, its share of the training tokens, an equal share for every known word,
+and a share for the one event that stands for all unknown words.  The weights depend on how
 often the longest known context was seen; expectation-maximisation learns them on counts
 from which the token that is predicted has been held out.
 
@@ -224,16 +224,21 @@ def context_level(two: np.ndarray, one: np.ndarray) -> np.ndarray:
 
 
 class Unigram:
-    """Shares of single words: of ``tokens`` in training, mixed with an equal share for each of ``kinds`` words and the unknown."""
+    """Shares of single words: of ``tokens`` in training, mixed with an equal share for each of ``kinds`` words and one for the unknown.
+
+    A word seen once is unknown while it is held out, which teaches how likely unknown words are.
+    """
 
     def __init__(self, tokens: int, kinds: int, times: np.ndarray, weights: np.ndarray):
-        self.tokens, self.kinds, self.own = tokens, kinds, 0.0
-        if tokens:
-            parts = np.stack(((times - 1) / max(tokens - 1, 1), np.full(len(times), 1 / (kinds + 1))), 1)
-            self.own = float(mixture(parts, weights, np.zeros(len(times), int), 1)[0, 0])
+        self.tokens, self.kinds = tokens, kinds
+        self.weights = mixture(self.parts(times, 1), weights, np.zeros(len(times), int), 1)[0] if tokens else np.array([0.0, 0.0, 1.0])
+
+    def parts(self, n: np.ndarray, held: int) -> np.ndarray:
+        known = n > held
+        return np.stack((np.maximum(n - held, 0) / max(self.tokens - held, 1), known / max(self.kinds, 1), ~known), 1)
 
     def share(self, n: np.ndarray, held: int) -> np.ndarray:
-        return self.own * np.maximum(n - held, 0) / max(self.tokens - held, 1) + (1 - self.own) / (self.kinds + 1)
+        return self.parts(n, held) @ self.weights
 
     def base(self, n: np.ndarray) -> np.ndarray:
         return np.log10((n + 0.5) / (self.tokens + 0.5 * (self.kinds + 1)))

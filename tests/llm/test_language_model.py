@@ -67,19 +67,22 @@ class Model:
             self.seen.update(zip(t, t[1:]))
             self.seen.update(zip(t, t[1:], t[2:]))
         words = [n for g, n in self.seen.items() if len(g) == 1]
-        self.total, self.floor = sum(words), 1 / (len(words) + 1)
-        self.own, self.rest = mixed([((n - 1) / (self.total - 1), self.floor) for n in words for _ in range(n)], 2)
+        self.total, self.kinds = sum(words), len(words)
+        self.single = mixed([self.alone(n, 1) for n in words for _ in range(n)], 3)
         events = {}
         for text in texts:
             for level, parts in self.estimates(text, 1):
                 events.setdefault(level, []).append(parts)
         self.weights = {level: mixed(e, len(e[0])) for level, e in events.items()}
 
+    def alone(self, n, held):
+        return ((n - held) / (self.total - held), 1 / self.kinds, 0) if n > held else (0, 0, 1)
+
     def estimates(self, text, held):
         """Level of the longest context seen and the estimates from it down to the single word."""
         t = [None, *tokens(text)]
         for i in range(1, len(t)):
-            parts, level = [self.own * max(self.seen[t[i],] - held, 0) / (self.total - held) + self.rest * self.floor], (0, 0)
+            parts, level = [sum(w * p for w, p in zip(self.single, self.alone(self.seen[t[i],], held)))], (0, 0)
             for back in (1, 2)[:i]:
                 before = self.seen[tuple(t[i - back : i])] - held
                 if before > 0:
