@@ -21,11 +21,11 @@ def stream_extract(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files of extract ``name`` (``<name>.parquet`` or ``<name>*.parquet``) landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Extract ``name`` as it lands in ``folder``: files ``<name>*.parquet``, or folders of that name with files in them."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_locations(spark: SparkSession, stream: str, folder: str) -> tuple[str, str]:

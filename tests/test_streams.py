@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sheltercast import jobs
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans import predictions as pred
 from sheltercast.plans import weather as wx
@@ -21,7 +22,7 @@ from sheltercast.streaming.occupancy import (
 from sheltercast.streaming.common import store_batch
 from sheltercast.streaming.predictions import current_predictions, start_latest_predictions
 from sheltercast.streaming.weather import start_station_weather
-from tests.conftest import occupancy_rows
+from tests.conftest import occupancy_rows, weather_rows
 
 
 def _sorted(rows):
@@ -164,3 +165,16 @@ def test_silences_while_they_last_and_after_late_rows(spark, landing):
     assert alerts([(1, 9)], "d") == [(1, day(1), day(4), day(9), 7)]
     assert alerts([(1, 5)], "e") == [(1, day(1), day(4), day(5), 3), (1, day(5), day(8), day(9), 3)]
     assert alerts([(1, 3), (1, 7)], "f") == []
+
+
+def _occupancy_folders(spark, landing):
+    """Both occupancy extracts as folders of several files; program 1 misses the nights from 3 to 6 March."""
+    nights = [(1, 1), (1, 2), (1, 7), *((2, d) for d in range(1, 8))]
+    rows = [{"x_id": i, "program_id": p, "occupancy_date": dt.date(2023, 3, d)} for i, (p, d) in enumerate(nights)]
+    for year in (2022, 2023):
+        occupancy_rows(spark, rows).repartition(3).write.parquet(f"{landing}/occupancy_{year}.parquet")
+
+
+def test_clean_occupancy_stream_reads_extracts_of_many_files(spark, landing):
+    _occupancy_folders(spark, landing)
+    assert _sorted(jobs.clean_occupancy_stream(spark, landing).select("x_id").collect()) == sorted(2 * [(i,) for i in range(10)])
