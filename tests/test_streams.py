@@ -10,6 +10,7 @@ from sheltercast import jobs
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans import predictions as pred
 from sheltercast.plans import weather as wx
+from sheltercast.schemas import PREDICTION_SCHEMA
 from sheltercast.sources import scan_occupancy_shards, scan_predictions, scan_weather_shards
 from sheltercast.streaming.occupancy import (
     current_counts,
@@ -178,3 +179,10 @@ def _occupancy_folders(spark, landing):
 def test_clean_occupancy_stream_reads_extracts_of_many_files(spark, landing):
     _occupancy_folders(spark, landing)
     assert _sorted(jobs.clean_occupancy_stream(spark, landing).select("x_id").collect()) == sorted(2 * [(i,) for i in range(10)])
+
+
+def test_latest_predictions_stream_reads_a_log_of_many_files(spark, landing):
+    """A made-up log of two runs for each of three keys."""
+    log = [(str(k), dt.date(2023, 3, 9), f"2023-03-0{run} 07:00 AM", float(run), 0.0, 9.0, "m", 1) for k in range(3) for run in (1, 2)]
+    spark.createDataFrame(log, PREDICTION_SCHEMA).repartition(3).write.parquet(f"{landing}/occupancy_predictions.parquet")
+    assert _sorted(jobs.latest_predictions_stream(spark, landing).select("pkey", "pred_occupied").collect()) == [(str(k), 2.0) for k in range(3)]
