@@ -186,3 +186,10 @@ def test_latest_predictions_stream_reads_a_log_of_many_files(spark, landing):
     log = [(str(k), dt.date(2023, 3, 9), f"2023-03-0{run} 07:00 AM", float(run), 0.0, 9.0, "m", 1) for k in range(3) for run in (1, 2)]
     spark.createDataFrame(log, PREDICTION_SCHEMA).repartition(3).write.parquet(f"{landing}/occupancy_predictions.parquet")
     assert _sorted(jobs.latest_predictions_stream(spark, landing).select("pkey", "pred_occupied").collect()) == [(str(k), 2.0) for k in range(3)]
+
+
+def test_station_weather_stream_reads_extracts_of_many_files(spark, landing):
+    days = [{"date": dt.date(2023, 3, d), "min": 1.0, "max": 3.0, "temp": 2.0} for d in range(1, 7)]
+    for year in (2022, 2023):
+        weather_rows(spark, days).repartition(3).write.parquet(f"{landing}/weather_{year}.parquet")
+    assert _sorted(jobs.station_weather_stream(spark, landing).select("date").collect()) == [(d["date"],) for d in days]
