@@ -193,3 +193,8 @@ def test_station_weather_stream_reads_extracts_of_many_files(spark, landing):
     for year in (2022, 2023):
         weather_rows(spark, days).repartition(3).write.parquet(f"{landing}/weather_{year}.parquet")
     assert _sorted(jobs.station_weather_stream(spark, landing).select("date").collect()) == [(d["date"],) for d in days]
+
+
+def test_silent_programs_stream_reads_extracts_of_many_files(spark, landing):
+    _occupancy_folders(spark, landing)
+    assert [(r.program_id, r.missed_nights) for r in jobs.silent_programs_stream(spark, landing).collect()] == [(1, 4)]
