@@ -198,3 +198,8 @@ def test_station_weather_stream_reads_extracts_of_many_files(spark, landing):
 def test_silent_programs_stream_reads_extracts_of_many_files(spark, landing):
     _occupancy_folders(spark, landing)
     assert [(r.program_id, r.missed_nights) for r in jobs.silent_programs_stream(spark, landing).collect()] == [(1, 4)]
+
+
+def test_program_coverage_stream_reads_extracts_of_many_files(spark, landing):
+    _occupancy_folders(spark, landing)
+    assert _sorted(jobs.program_coverage_stream(spark, landing).select("program_id", "days_open").collect()) == [(1, 3.0), (2, 7.0)]
