@@ -10,6 +10,7 @@ from tests.conftest import occupancy_rows, weather_rows
 AS_OF = "2023-11-15 12:00:00"
 REPORTS = [
     "trailing_averages",
+    "attribute_variants",
 ]
 
 
