@@ -11,6 +11,7 @@ AS_OF = "2023-11-15 12:00:00"
 REPORTS = [
     "trailing_averages",
     "attribute_variants",
+    "forecast_feature_history",
 ]
 
 
