@@ -12,6 +12,7 @@ REPORTS = [
     "trailing_averages",
     "attribute_variants",
     "forecast_feature_history",
+    "cohort_attributes",
 ]
 
 
