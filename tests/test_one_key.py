@@ -35,3 +35,12 @@ def test_report_covers_every_key_without_the_wide_tables(spark, folder, name):
         keys = {r.pkey for r in getattr(jobs, name)(spark, folder).select("pkey").distinct().collect()}
         assert keys == {"1-10-100-1000-1-1-1-1-1", "1-10-100-1000-2-1-1-1-1"}
         assert not {"flagged", "integrated"} & build._done.keys()
+
+
+def test_forecaster_trains_on_one_key_and_scores_every_key(spark, folder):
+    with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
+        jobs.train_occupancy_forecaster(spark, folder)
+        scored = jobs.score_forecast_features(spark, folder).where("pkey LIKE '1-10-100-1000-%'")
+        assert {r.pkey for r in scored.select("pkey").distinct().collect()} == {"1-10-100-1000-1-1-1-1-1", "1-10-100-1000-2-1-1-1-1"}
+        assert {r.pkey for r in build.forecaster_history().select("pkey").distinct().collect()} == {"1-10-100-1000-1-1-1-1-1"}
+        assert not {"flagged", "integrated"} & build._done.keys()
