@@ -80,3 +80,11 @@ def test_flagged_rows_reach_weather_without_a_shuffle(spark, data_dir):
     )
     assert "Exchange hashpartitioning" not in text.split("BroadcastExchange")[0]
     assert "SortMergeJoin" not in text
+
+
+def test_weather_join_reads_the_flagged_rows_once(spark, data_dir):
+    b = LayeredBuild(spark, f"{data_dir}/sf0.001", as_of=AS_OF)
+    weather = b.station_weather()
+    filled = b.key_date_weather()
+    text = plan(wx.integrate_weather(b.flagged(), filled, weather=weather, broadcast_weather=True, broadcast_gaps=True))
+    assert len([line for line in text.splitlines() if "FileScan" in line and "x_id" in line]) == 1
