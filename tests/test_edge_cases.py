@@ -237,6 +237,8 @@ def test_split_weather_join_equals_plain_join(spark):
     plain = wx.integrate_weather(flagged, filled)
     split = wx.integrate_weather(flagged, filled, weather=weather, broadcast_weather=True, broadcast_gaps=True)
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    shuffled = wx.integrate_weather(flagged, filled, weather=weather, broadcast_weather=True, broadcast_gaps=False)
+    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     day2 = [r for r in split.collect() if r.occupancy_date == start + dt.timedelta(days=2) and r.pkey]
     assert [(r.temp_min, r.temp_max) for r in day2] == [(1.5, 7.0)]
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from sheltercast.operators.sets import repeated_ids, union_shards
 from sheltercast.plans import monitoring as mon
 from sheltercast.plans import occupancy as occ
 from sheltercast.plans import predictions as pred
@@ -35,6 +36,18 @@ def test_quarantine_has_each_broken_row_with_its_rule(spark):
     assert out.count() == 7
 
 
+def test_only_rows_that_share_an_id_are_compared_for_repeats(spark):
+    # records made up for the test: repeats, different rows of one id, and rows without an id
+    day = {"occupancy_date": D(2022, 3, 1)}
+    first = [{**day, "x_id": 1}, {**day, "x_id": 2}, {**day, "x_id": 2}, {**day, "x_id": 2, "occupied_beds": 6}, {**day, "x_id": None}, {**day, "x_id": None}]
+    shards = [occupancy_rows(spark, first), occupancy_rows(spark, [{**day, "x_id": 1}, {**day, "x_id": None}])]
+    ids = repeated_ids(shards, "x_id")
+    assert sorted(map(tuple, ids.collect()), key=str) == [(0, 2), (0, None)]
+    kept = union_shards(shards, "x_id", ids)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, union_shards(shards).collect()), key=str)
+    assert kept.count() == 6
+
+
 def test_only_unreadable_run_times_are_set_aside(spark):
     # run times made up for the test
     log = spark.createDataFrame([("2023-11-01 09:30 AM", 1), ("soon", 2), (None, 3)], "pred_time string, n int")
