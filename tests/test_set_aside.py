@@ -46,6 +46,8 @@ def test_only_rows_that_share_an_id_are_compared_for_repeats(spark):
     kept = union_shards(shards, "x_id", ids)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, union_shards(shards).collect()), key=str)
     assert kept.count() == 6
+    files = [("a", 2022, shards[0]), ("b", 2022, shards[1])]
+    assert sorted(map(tuple, mon.quarantine_rows(files, ids).collect()), key=str) == sorted(map(tuple, mon.quarantine_rows(files).collect()), key=str)
 
 
 def test_only_unreadable_run_times_are_set_aside(spark):
