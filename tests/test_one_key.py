@@ -44,3 +44,18 @@ def test_forecaster_trains_on_one_key_and_scores_every_key(spark, folder):
         assert {r.pkey for r in scored.select("pkey").distinct().collect()} == {"1-10-100-1000-1-1-1-1-1", "1-10-100-1000-2-1-1-1-1"}
         assert {r.pkey for r in build.forecaster_history().select("pkey").distinct().collect()} == {"1-10-100-1000-1-1-1-1-1"}
         assert not {"flagged", "integrated"} & build._done.keys()
+
+
+@pytest.mark.parametrize("limit", ["2000000", "0"])
+@pytest.mark.parametrize("match_year", [False, True])
+def test_wide_tables_flag_each_entity_once(spark, folder, match_year, limit):
+    spark.conf.set("sheltercast.broadcast.maxRows", limit)
+    try:
+        with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
+            stored, each_row = build.flagged(match_year=match_year), build.flagged_rows(match_year=match_year)
+            assert stored.count() == each_row.count() == 2 * 683 * (1 if match_year else 2)
+            assert stored.exceptAll(each_row).isEmpty()
+            # two spellings with two keys each, in two years
+            assert build._done["entity_flags" + "_match_year" * match_year].count() == 2 * 2 * 2
+    finally:
+        spark.conf.unset("sheltercast.broadcast.maxRows")
