@@ -59,3 +59,9 @@ def test_wide_tables_flag_each_entity_once(spark, folder, match_year, limit):
             assert build._done["entity_flags" + "_match_year" * match_year].count() == 2 * 2 * 2
     finally:
         spark.conf.unset("sheltercast.broadcast.maxRows")
+
+
+def test_weather_integration_needs_no_stored_cohort_table(spark, folder):
+    with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
+        assert jobs.integrate_weather(spark, folder).count() == 2 * 2 * 683
+        assert "flagged" not in build._done
