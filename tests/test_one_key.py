@@ -65,3 +65,9 @@ def test_weather_integration_needs_no_stored_cohort_table(spark, folder):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
         assert jobs.integrate_weather(spark, folder).count() == 2 * 2 * 683
         assert "flagged" not in build._done
+
+
+def test_incomplete_keys_are_counted_from_entities(spark, folder):
+    with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
+        assert {r.rows for r in jobs.incomplete_key_rows(spark, folder).collect()} == {0}
+        assert build._done["entity_flags"].count() == 2 * 2 * 2
