@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from sheltercast import jobs
+from sheltercast.operators.coverage import days_open
 from tests.conftest import occupancy_rows, weather_rows
 
 AS_OF = "2023-11-15 12:00:00"
@@ -71,3 +72,18 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
         assert {r.rows for r in jobs.incomplete_key_rows(spark, folder).collect()} == {0}
         assert build._done["entity_flags"].count() == 2 * 2 * 2
+
+
+@pytest.mark.parametrize("name", ["stale_cohort_keys"])
+def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
+    with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
+        getattr(jobs, name)(spark, folder).collect()
+        assert "clean" not in build._done
+
+
+def test_coverage_counts_every_night_once(spark):
+    # the last day of a leap year, a repeated night and a row without a date
+    nights = [dt.date(2023, 12, 31), dt.date(2024, 12, 31), dt.date(2024, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 3, 2), None]
+    rows = spark.createDataFrame([("a", n) for n in nights] + [(None, nights[0])], "pkey string, night date")
+    got = {r.year_date: (r.days_open, r.first_date, r.last_date) for r in days_open(rows, "pkey", "night").collect()}
+    assert got == {2023: (1.0, nights[0], nights[0]), 2024: (3.0, nights[3], nights[1]), None: (1.0, None, None)}
