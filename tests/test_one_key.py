@@ -6,6 +6,7 @@ import pytest
 
 from sheltercast import jobs
 from sheltercast.operators.coverage import days_open
+from sheltercast.schemas import PREDICTION_SCHEMA
 from tests.conftest import occupancy_rows, weather_rows
 
 AS_OF = "2023-11-15 12:00:00"
@@ -27,6 +28,8 @@ def folder(spark, tmp_path_factory):
         rows = [{"x_id": i, "occupancy_date": d, "sector": ("Men", "men")[i % 2], "program_name": f"Program {year}"} for i, d in enumerate(days)]
         occupancy_rows(spark, rows).write.parquet(f"{folder}/occupancy_{year}.parquet")
         weather_rows(spark, [{"date": d, "min": 1.0, "max": 3.0, "temp": 2.0} for d in days[:-9]]).write.parquet(f"{folder}/weather_{year}.parquet")
+    forecast = ("1-10-100-1000-1-1-1-1-1", dt.date(2023, 10, 2), "2023-10-01 07:35 AM", 5.0, 4.0, 6.0, "model", 1)
+    spark.createDataFrame([forecast], PREDICTION_SCHEMA).write.parquet(f"{folder}/occupancy_predictions.parquet")
     return folder
 
 
@@ -74,7 +77,10 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
         assert build._done["entity_flags"].count() == 2 * 2 * 2
 
 
-@pytest.mark.parametrize("name", ["stale_cohort_keys"])
+@pytest.mark.parametrize("name", [
+    "stale_cohort_keys",
+    "cohort_attributes",
+])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
         getattr(jobs, name)(spark, folder).collect()
