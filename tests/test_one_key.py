@@ -80,6 +80,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
 @pytest.mark.parametrize("name", [
     "stale_cohort_keys",
     "cohort_attributes",
+    "cohort_keys",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
