@@ -83,6 +83,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     "cohort_keys",
     "key_year_coverage",
     "prediction_accuracy",
+    "rekey_predictions",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
