@@ -84,6 +84,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     "key_year_coverage",
     "prediction_accuracy",
     "rekey_predictions",
+    "category_dictionary",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
