@@ -85,6 +85,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     "prediction_accuracy",
     "rekey_predictions",
     "category_dictionary",
+    "orphan_prediction_keys",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
