@@ -87,6 +87,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     "category_dictionary",
     "orphan_prediction_keys",
     "key_date_weather",
+    "forecast_vs_actual_latest",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
