@@ -92,6 +92,7 @@ def test_incomplete_keys_are_counted_from_entities(spark, folder):
     "forecast_feature_history",
     "occupancy_outlook",
     "approx_key_year_coverage",
+    "flag_cohort",
 ])
 def test_report_reads_extracts_without_storing_the_clean_table(spark, folder, name):
     with jobs.shared_build(spark, folder, as_of=AS_OF) as build:
